@@ -20,10 +20,11 @@ from vacupan.operators.incremental import batch_cutoff, pending_rows
 from vacupan.operators.kpis import (
     group_chunks, impacted_groups, rows_of_groups, shift_kpis, without_groups,
 )
-from vacupan.schemas import KPI_COLUMNS, KPI_KEY, require_columns
+from vacupan.schemas import KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns
 from vacupan.session import scratch_path
 from vacupan.sources.tables import (
     append_curated, overwrite_dates, overwrite_table, read_curated, read_kpis,
+    read_or_empty, stage,
 )
 
 DEFAULT_BATCH_SIZE = 120_000
@@ -119,14 +120,30 @@ def drain_raw_to_curated(spark: SparkSession, raw: DataFrame, target_path: str,
 
 
 def _stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to fresh scratch space and return it read back.
+    return stage(spark, df, scratch_path(spark, label))
 
-    Used before replacing partitions of a table the rows were computed
-    from, so the overwrite never reads the files it replaces.
+
+def replace_groups(spark: SparkSession, rows: DataFrame, target_path: str,
+                   columns: list[str] | None = None,
+                   schema=KPI_SCHEMA) -> int:
+    """Put ``rows`` in place of their groups' rows in a date-partitioned table.
+
+    Only the dates present in ``rows`` are read and rewritten; other groups
+    of those dates are carried over unchanged.  Returns how many stored
+    rows were replaced.
     """
-    path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    columns = columns or KPI_COLUMNS
+    rows = rows.select(*columns)
+    dates = [r["data"] for r in rows.select("data").distinct().collect()]
+    if not dates:
+        return 0
+    current = read_or_empty(spark, target_path, schema).select(
+        *columns).filter(F.col("data").isin(dates))
+    removed = current.join(rows.select(*KPI_KEY), KPI_KEY, "left_semi").count()
+    merged = without_groups(current, rows).unionByName(rows)
+    overwrite_dates(_stage(spark, merged, "group-replace"), target_path,
+                    columns)
+    return removed
 
 
 def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
@@ -155,15 +172,9 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
         groups = chunks.filter(F.col("chunk") == chunk).select(*KPI_KEY)
         dates = [r["data"] for r in
                  groups.select("data").distinct().collect()]
-        current = read_kpis(spark, target_path).filter(
-            F.col("data").isin(dates))
         touched = curated.filter(F.col("data").isin(dates))
         fresh = shift_kpis(rows_of_groups(touched, groups), now)
-        result.groups_removed += current.join(
-            groups, on=KPI_KEY, how="left_semi").count()
-        replaced = without_groups(current, groups).unionByName(fresh)
-        staged = _stage(spark, replaced.select(*KPI_COLUMNS), "kpi-refresh")
-        overwrite_dates(staged, target_path)
+        result.groups_removed += replace_groups(spark, fresh, target_path)
         result.chunks.append(chunk)
     result.groups_inserted = result.groups_impacted
     chunks.unpersist()

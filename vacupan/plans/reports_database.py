@@ -15,12 +15,13 @@ from vacupan.operators.curate import with_kpi_key
 from vacupan.operators.export import export_manifest as manifest_of
 from vacupan.operators.joins import join_on_keys
 from vacupan.operators.positions import with_positions
+from vacupan.plans import sql_text as sql
 from vacupan.plans.database import (
     DEFAULT_BATCH_SIZE, DEFAULT_MAX_GROUPS, kpi_mark, rebuild_shift_kpis as
     rebuild_job,
 )
 from vacupan.schemas import (
-    COLUMN_ALIASES, KPI_KEY, REQUIRED_COLUMNS, require_columns,
+    COLUMN_ALIASES, KPI_KEY, MEAN_COLUMNS, REQUIRED_COLUMNS, require_columns,
 )
 from vacupan.session import scratch_path
 from vacupan.sources.tables import read_table
@@ -163,3 +164,113 @@ def rebuild_shift_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Recompute the whole KPI table into a new target and read it back."""
     _, curated, _ = _tables(spark, root)
     return rebuild_job(spark, curated, scratch_path(spark, "kpi-rebuild"))
+
+
+# Reference SQL: what each report returns, over the tables as views.
+_CURATED_MARK = "(SELECT coalesce(max(id_raw), 0) FROM curated_readings)"
+_KPI_MARK = "(SELECT coalesce(max(ultimo_raw_id), 0) FROM shift_kpi_target)"
+_PENDING = f"""
+SELECT r.* FROM raw_readings r
+WHERE r.id > {_CURATED_MARK}
+  AND NOT EXISTS (SELECT 1 FROM curated_readings c WHERE c.id_raw = r.id)"""
+_IMPACTED = f"""
+SELECT data, turno, fluxo, cozedor, count(*) AS new_rows
+FROM curated_readings WHERE id_raw > {_KPI_MARK} GROUP BY ALL"""
+_SAME_GROUP = ("t.data = g.data AND t.turno = g.turno AND t.fluxo = g.fluxo "
+               "AND t.cozedor = g.cozedor")
+
+HIGH_WATER_MARKS_SQL = f"""
+SELECT 'curated' AS target, {_CURATED_MARK} AS mark
+UNION ALL SELECT 'shift_kpis', {_KPI_MARK}
+"""
+
+PENDING_RAW_SQL = f"""
+SELECT id, timestamp_utc, cozedor, row_number() OVER (ORDER BY id) AS position
+FROM ({_PENDING})
+"""
+
+NEXT_RAW_BATCH_SQL = f"""
+SELECT id, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position
+FROM ({_PENDING}) QUALIFY position <= 120000
+"""
+
+SKIPPED_RAW_IDS_SQL = f"""
+SELECT r.id, r.timestamp_utc, r.db_number, r.cozedor FROM raw_readings r
+WHERE r.id <= {_CURATED_MARK}
+  AND NOT EXISTS (SELECT 1 FROM curated_readings c WHERE c.id_raw = r.id)
+"""
+
+SCHEMA_CONTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"EXISTS (SELECT 1 FROM information_schema.columns i "
+    f"WHERE i.table_name = '{table}' AND i.column_name IN "
+    f"('{col}'{', ' + repr(COLUMN_ALIASES[table][col]) if col in COLUMN_ALIASES.get(table, {}) else ''})) AS present"
+    for table, cols in REQUIRED_COLUMNS.items() for col in cols)
+
+IMPACTED_GROUPS_SQL = f"""
+SELECT g.*, EXISTS (SELECT 1 FROM shift_kpi_target t WHERE {_SAME_GROUP})
+         AS has_target_row
+FROM ({_IMPACTED}) g
+"""
+
+FIRST_IMPACTED_GROUPS_SQL = f"""
+SELECT data, turno, fluxo, cozedor,
+       CAST(row_number() OVER (ORDER BY data, turno, fluxo, cozedor)
+            AS INTEGER) AS position
+FROM ({_IMPACTED}) QUALIFY position <= 10000
+"""
+
+KPI_REFRESH_CHUNKS_SQL = f"""
+SELECT data, turno, fluxo, cozedor,
+       CAST(ceil(row_number() OVER (ORDER BY data, turno, fluxo, cozedor)
+                 / 10000) AS INTEGER) AS chunk
+FROM ({_IMPACTED})
+"""
+
+IMPACTED_GROUP_ROWS_SQL = f"""
+SELECT t.* FROM curated_readings t
+WHERE EXISTS (SELECT 1 FROM ({_IMPACTED}) g WHERE {_SAME_GROUP})
+"""
+
+KPI_ROWS_KEPT_SQL = f"""
+SELECT t.* FROM shift_kpi_target t
+WHERE NOT EXISTS (SELECT 1 FROM ({_IMPACTED}) g WHERE {_SAME_GROUP})
+"""
+
+KPI_DRIFT_SQL = f"""
+WITH fresh AS (
+  SELECT data, turno, fluxo, cozedor, {sql.kpi_select('id_raw')}
+  FROM curated_readings GROUP BY ALL)
+SELECT coalesce(s.data, f.data) AS data, coalesce(s.turno, f.turno) AS turno,
+       coalesce(s.fluxo, f.fluxo) AS fluxo,
+       coalesce(s.cozedor, f.cozedor) AS cozedor,
+       CASE WHEN s.data IS NULL THEN 'missing'
+            WHEN f.data IS NULL THEN 'orphan'
+            WHEN s.qtd_registros IS NOT DISTINCT FROM f.qtd_registros
+             AND s.ultimo_raw_id IS NOT DISTINCT FROM f.ultimo_raw_id
+             AND {' AND '.join(f's.{c} IS NOT DISTINCT FROM f.{c}'
+                               for c in MEAN_COLUMNS.values())}
+            THEN 'current' ELSE 'stale' END AS status,
+       s.qtd_registros AS stored_rows, f.qtd_registros AS actual_rows
+FROM shift_kpi_target s FULL OUTER JOIN fresh f
+  ON s.data = f.data AND s.turno = f.turno AND s.fluxo = f.fluxo
+ AND s.cozedor = f.cozedor
+"""
+
+LATE_RAW_READINGS_SQL = f"""
+SELECT p.id, p.data, p.turno, p.fluxo, p.cozedor,
+       CAST(date_diff('day', p.data, CAST(t.data_processamento AS DATE))
+            AS INTEGER) AS lag_days
+FROM (SELECT id, CAST(timestamp_utc AS DATE) AS data,
+             {sql.shift('timestamp_utc')} AS turno, fluxo, cozedor
+      FROM ({_PENDING})) p
+JOIN shift_kpi_target t
+  ON t.data = p.data AND t.turno = p.turno AND t.fluxo = p.fluxo
+ AND t.cozedor = p.cozedor
+"""
+
+EXPORT_MANIFEST_SQL = """
+SELECT data, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY data) AS INTEGER) AS position
+FROM curated_readings GROUP BY data
+"""

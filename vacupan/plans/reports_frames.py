@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vacupan.functions.clock import DEFAULT_SHIFTS, GAPLESS_SHIFTS
 from vacupan.operators import frames as fr
+from vacupan.plans import sql_text as sql
 from vacupan.operators.curate import LOCAL, curate, with_kpi_key
 from vacupan.operators.kpis import kpi_aggregates
 from vacupan.operators.positions import with_positions
@@ -77,3 +78,61 @@ def shift_kpis(spark: SparkSession, root: str) -> DataFrame:
 def shift_kpis_gapless(spark: SparkSession, root: str) -> DataFrame:
     """Shift KPIs with the minute after 14:00:00 counted in shift B."""
     return _raw_shift_kpis(spark, root, GAPLESS_SHIFTS)
+
+
+# Reference SQL: what each report returns, over the tables as views.
+DECODE_FRAMES_SQL = (
+    f"SELECT {sql.decoded_columns()} FROM plc_frames WHERE {sql.GOOD_FRAME}")
+
+REJECTED_FRAMES_SQL = """
+SELECT timestamp_utc, db_number, CAST(octet_length(payload) AS INTEGER)
+         AS payload_length,
+       CASE WHEN db_number IS NULL OR db_number NOT IN
+                 (101, 102, 103, 104, 105, 201, 202, 203, 204, 205)
+            THEN 'unknown_block'
+            WHEN payload IS NULL THEN 'null_payload'
+            ELSE 'bad_length' END AS reason
+FROM plc_frames
+WHERE NOT coalesce(db_number IN (101, 102, 103, 104, 105, 201, 202, 203,
+                                 204, 205), false)
+   OR NOT coalesce(octet_length(payload) = 34, false)
+"""
+
+FRAME_QUALITY_BY_BLOCK_SQL = """
+SELECT db_number, status, count(*) AS frames, min(timestamp_utc) AS first_ts,
+       max(timestamp_utc) AS last_ts
+FROM (SELECT db_number, timestamp_utc,
+        CASE WHEN db_number IS NULL OR db_number NOT IN
+                  (101, 102, 103, 104, 105, 201, 202, 203, 204, 205)
+             THEN 'unknown_block'
+             WHEN payload IS NULL THEN 'null_payload'
+             WHEN octet_length(payload) <> 34 THEN 'bad_length'
+             ELSE 'ok' END AS status
+      FROM plc_frames)
+GROUP BY db_number, status
+"""
+
+ASSIGN_RAW_IDS_SQL = f"""
+SELECT (SELECT coalesce(max(id), 0) FROM raw_readings)
+       + row_number() OVER (ORDER BY timestamp_utc, db_number) AS id, *
+FROM (SELECT {sql.decoded_columns()} FROM plc_frames
+      WHERE {sql.GOOD_FRAME})
+"""
+
+CURATE_RAW_SQL = f"SELECT {sql.curated_columns('r')} FROM raw_readings r"
+
+CURATE_RAW_LOCAL_NUMBERING_SQL = (
+    f"SELECT {sql.curated_columns('r', local=True)} FROM raw_readings r")
+
+SHIFT_KPIS_SQL = f"""
+SELECT CAST(timestamp_utc AS DATE) AS data, {sql.shift('timestamp_utc')}
+         AS turno, fluxo, cozedor, {sql.kpi_select('id')}
+FROM raw_readings GROUP BY ALL
+"""
+
+SHIFT_KPIS_GAPLESS_SQL = f"""
+SELECT CAST(timestamp_utc AS DATE) AS data,
+       {sql.shift('timestamp_utc', gapless=True)} AS turno, fluxo, cozedor,
+       {sql.kpi_select('id')}
+FROM raw_readings GROUP BY ALL
+"""

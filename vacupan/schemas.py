@@ -179,3 +179,8 @@ def require_columns(df: DataFrame, table: str,
         if canonical not in df.columns and alias in df.columns:
             df = df.withColumnRenamed(alias, canonical)
     return df
+
+# Live shift KPIs kept straight from frames: no RAW ids are involved.
+FRAME_KPI_COLUMNS = [*KPI_KEY, "qtd_registros", *MEAN_COLUMNS.values()]
+FRAME_KPI_SCHEMA = T.StructType([
+    f for f in KPI_SCHEMA.fields if f.name in FRAME_KPI_COLUMNS])

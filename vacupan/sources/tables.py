@@ -102,3 +102,13 @@ def seed_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it read back from there.
+
+    Used before replacing partitions of a table the rows were computed
+    from, so the overwrite never reads the files it replaces.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
