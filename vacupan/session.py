@@ -33,6 +33,10 @@ def build_session(master: str | None = None, app_name: str = "vacupan",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Coalesced shuffle partitions may be small, so a small job (one
+        # day's refresh, a test) keeps its parallelism; large jobs are sized
+        # by the data as usual.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",

@@ -66,21 +66,21 @@ def read_kpis(spark: SparkSession, path: str) -> DataFrame:
 def write_raw_batch(rows: DataFrame, path: str, batch: str) -> None:
     """Write one load batch of RAW rows, replacing that batch if present."""
     (rows.select(*RAW_COLUMNS).withColumn(LOAD_BATCH, F.lit(batch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(LOAD_BATCH).parquet(path))
 
 
 def append_curated(rows: DataFrame, path: str) -> None:
     """Append CURATED rows, partitioned by date."""
-    (rows.select(*CURATED_COLUMNS).write.mode("append")
-     .partitionBy("data").parquet(path))
+    (rows.select(*CURATED_COLUMNS).hint("rebalance", "data")
+     .write.mode("append").partitionBy("data").parquet(path))
 
 
 def overwrite_dates(rows: DataFrame, path: str,
                     columns: list[str] | None = None) -> None:
     """Replace exactly the ``data`` partitions present in ``rows``."""
     rows = rows.select(*(columns or KPI_COLUMNS))
-    (rows.repartition("data").write.mode("overwrite")
+    (rows.hint("rebalance", "data").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("data").parquet(path))
 
@@ -89,14 +89,15 @@ def overwrite_table(rows: DataFrame, path: str,
                     columns: list[str] | None = None) -> None:
     """Write ``rows`` as the whole table at ``path``, partitioned by date."""
     rows = rows.select(*(columns or KPI_COLUMNS))
-    (rows.repartition("data").write.mode("overwrite")
+    (rows.hint("rebalance", "data").write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy("data").parquet(path))
 
 
 def seed_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` as a new table at ``path`` (used to adopt a snapshot)."""
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    (df.hint("rebalance", *partition_by).write.mode("errorifexists")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
