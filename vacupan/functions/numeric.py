@@ -25,9 +25,24 @@ def _unsigned_word(payload: Column, offset: int, size: int) -> Column:
     return F.conv(F.hex(chunk), 16, 10).cast("long")
 
 
+def word_at(payload_hex: Column | str, offset: int, size: int) -> Column:
+    """Unsigned word of ``size`` bytes at ``offset``, from the payload's hex."""
+    text = F.substring(_c(payload_hex), 2 * offset + 1, 2 * size)
+    return F.conv(text, 16, 10).cast("long")
+
+
 def float32_at(payload: Column | str, offset: int) -> Column:
     """Big-endian float32 at ``offset`` of a binary column, as double."""
-    u = _unsigned_word(_c(payload), offset, 4)
+    return float32_of_word(_unsigned_word(_c(payload), offset, 4))
+
+
+def float32_of_word(word: Column | str) -> Column:
+    """The float32 whose bit pattern is the unsigned 32-bit ``word``.
+
+    Takes a column reference so that the word is computed once per row
+    even though the formula reads it several times.
+    """
+    u = _c(word)
     sign = F.when(F.shiftright(u, 31) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
     exponent = F.shiftright(u, 23).bitwiseAND(F.lit(255))
     mantissa = u.bitwiseAND(F.lit(0x7FFFFF))
@@ -44,7 +59,12 @@ def float32_at(payload: Column | str, offset: int) -> Column:
 
 def int16_at(payload: Column | str, offset: int) -> Column:
     """Big-endian signed int16 at ``offset`` of a binary column."""
-    u = _unsigned_word(_c(payload), offset, 2)
+    return int16_of_word(_unsigned_word(_c(payload), offset, 2))
+
+
+def int16_of_word(word: Column | str) -> Column:
+    """Signed value of an unsigned 16-bit ``word``."""
+    u = _c(word)
     return F.when(u >= 32768, u - 65536).otherwise(u).cast("int")
 
 
