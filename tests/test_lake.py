@@ -150,3 +150,23 @@ def test_day_mark_lookback_selects_days(spark):
                         lookback_days=1)
     assert sorted(r.dia for r in read_lake_gold(spark, f"{work}/g1").select(
         "dia").distinct().collect()) == [12, 13]
+
+
+def test_discover_files_lists_only_matching_names(spark):
+    work = scratch_path(spark, "t-disc")
+    spark.createDataFrame([("a",)], "x string").coalesce(1).write.csv(
+        f"{work}/one")
+    spark.createDataFrame([("b",)], "x string").coalesce(1).write.json(
+        f"{work}/two")
+    from vacupan.sources.text_files import discover_files
+    listed = discover_files(spark, work, ".csv").collect()
+    assert len(listed) == 1 and listed[0].path.endswith(".csv")
+    assert listed[0].length > 0
+
+
+def test_normalize_and_drop_helpers(spark):
+    from vacupan.operators.lake import drop_if_present, normalize_headers
+    df = spark.createDataFrame([(1, "2026-06-01", 3)],
+                               "` ID ` int, `Data ` string, COZEDOR int")
+    out = drop_if_present(normalize_headers(df))
+    assert out.columns == ["cozedor"]

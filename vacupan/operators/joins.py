@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,11 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
                       ) -> DataFrame:
     """``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
 
-    The table is persisted first so the size check and the join read it
-    once; the count stops after ``max_rows + 1`` rows.
+    The count stops after ``max_rows + 1`` rows.  Key tables come from
+    pruned scans or aggregates, so computing one again for the join is
+    cheap, and nothing stays cached after the job (micro-batches would
+    otherwise pile up cached tables).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
 

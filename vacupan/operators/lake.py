@@ -50,6 +50,18 @@ def normalize_name(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """``df`` with its column names trimmed and lower-cased."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
+def drop_if_present(df: DataFrame, names: list[str] | None = None
+                    ) -> DataFrame:
+    """``df`` without the surrogate id and original date, where present."""
+    names = ["id", "data"] if names is None else names
+    return df.drop(*[c for c in names if c in df.columns])
+
+
 def file_headers(landed: DataFrame) -> DataFrame:
     """One row per landed file: raw header names and normalised ``columns``.
 
