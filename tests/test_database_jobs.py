@@ -173,3 +173,47 @@ def test_required_columns_named_and_sorted(spark):
     assert "raw_readings" in str(err.value)
     renamed = raw_rows(spark, EIGHT).withColumnRenamed("db_number", "db")
     assert "db_number" in require_columns(renamed, "raw_readings").columns
+
+
+def test_half_committed_append_is_completed_by_rerun(spark):
+    target = scratch_path(spark, "t-half")
+    raw = raw_rows(spark, EIGHT)
+    load_curated(spark, raw, target, batch_size=3)
+    # An earlier append that committed ids 4 and 6 but not 5 (the mark
+    # was never stored): the next run must still load 5, 7 and 8.
+    from vacupan.sources.tables import append_curated
+    append_curated(curate(raw.filter(F.col("id").isin(4, 6))), target)
+    assert load_curated(spark, raw, target, batch_size=None).rows_inserted \
+        == 3
+    ids = sorted(r.id_raw for r in read_curated(spark, target).collect())
+    assert ids == list(range(1, 9))
+
+
+def test_refresh_that_fails_after_a_chunk_is_redone(spark, monkeypatch):
+    import vacupan.plans.database as jobs
+    curated_path = scratch_path(spark, "t-fail")
+    # A late reading with the highest id lands in the first group in key
+    # order, so after the first chunk the target's own highest id would
+    # hide every other group from a rerun.
+    late = EIGHT + [(9, "2026-06-12 07:00:00", 101, 1, 1, 87.0, 63.0)]
+    load_curated(spark, raw_rows(spark, late), curated_path, None)
+    kpis = scratch_path(spark, "t-failk")
+    rebuild_shift_kpis(spark, read_curated(spark, curated_path).filter(
+        F.col("id_raw") <= 2), kpis)
+    real, calls = jobs.replace_groups, []
+
+    def fail_second(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("simulated executor loss")
+        return real(*args, **kwargs)
+    monkeypatch.setattr(jobs, "replace_groups", fail_second)
+    with pytest.raises(RuntimeError):
+        refresh_shift_kpis(spark, read_curated(spark, curated_path), kpis,
+                           max_groups=1)
+    monkeypatch.setattr(jobs, "replace_groups", real)
+    refresh_shift_kpis(spark, read_curated(spark, curated_path), kpis,
+                       max_groups=1)
+    want = dict(EXPECTED_KPIS)
+    want[("2026-06-12", "A", 1, 1)] = (4, 84.0, 62.5, 9)
+    assert kpi_view(read_kpis(spark, kpis)) == want

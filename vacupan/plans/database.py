@@ -24,11 +24,13 @@ from vacupan.schemas import KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns
 from vacupan.session import scratch_path
 from vacupan.sources.tables import (
     append_curated, overwrite_dates, overwrite_table, read_curated, read_kpis,
-    read_or_empty, stage,
+    read_mark, read_or_empty, stage, write_mark,
 )
 
 DEFAULT_BATCH_SIZE = 120_000
 DEFAULT_MAX_GROUPS = 10_000
+# Names of the stored progress marks beside each target.
+LOAD_MARK, KPI_MARK = "load_mark", "kpi_mark"
 
 
 @dataclass
@@ -77,17 +79,25 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     committed out of order.  ``batch_size=None`` takes all pending rows.
     New rows get target ids above every existing one.  With nothing
     pending nothing is written.
+
+    The mark is stored beside the target after each append and read back
+    by the next run; a target without a stored mark is adopted with its
+    highest ``id_raw``.  An append that failed half-way therefore leaves
+    the old mark, and the rerun loads whatever the target still lacks.
     """
     raw = require_columns(raw, "raw_readings")
     target = require_columns(read_curated(spark, target_path),
                              "curated_readings")
-    stored_mark, base = curated_marks(target)
-    mark = stored_mark if mark is None else mark
+    highest, base = curated_marks(target)
+    stored = read_mark(spark, target_path, LOAD_MARK)
+    if mark is None:
+        mark = highest if stored is None else stored
     pending = pending_rows(raw, target, mark)
     if batch_size is None:
         if pending.isEmpty():
             return LoadResult(0, mark, base)
         batch = pending
+        cutoff = None
     else:
         cutoff = batch_cutoff(pending, batch_size)
         if cutoff is None:
@@ -104,6 +114,10 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     rows = curate(batch, numbering=numbering, new_id=new_id).observe(
         observed, F.count(F.lit(1)).alias("rows"))
     append_curated(rows, target_path)
+    if cutoff is None:
+        cutoff = batch.agg(F.max("id")).first()[0]
+    write_mark(spark, target_path, LOAD_MARK,
+               max(mark, stored or 0, int(cutoff)))
     return LoadResult(int(observed.get["rows"]), mark, base)
 
 
@@ -156,10 +170,16 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
     is processed, so a cap never leaves a group behind.  Each chunk reads
     only the CURATED and KPI partitions of its own dates.  Groups without a
     new row keep their KPI row exactly.  No impacted group: no write.
+
+    The mark is stored beside the target once every chunk is written (a
+    target without one is adopted with its highest ``ultimo_raw_id``), so a
+    run that fails after some chunks redoes all of them on the next run.
     """
     curated = require_columns(curated, "curated_readings")
     target = require_columns(read_kpis(spark, target_path), "shift_kpi_target")
-    mark = kpi_mark(target) if mark is None else mark
+    if mark is None:
+        stored = read_mark(spark, target_path, KPI_MARK)
+        mark = kpi_mark(target) if stored is None else stored
     result = RefreshResult(mark=mark)
     impacted = impacted_groups(curated, mark).select(*KPI_KEY)
     chunks = group_chunks(impacted, max_groups).persist(
@@ -178,6 +198,8 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
         result.chunks.append(chunk)
     result.groups_inserted = result.groups_impacted
     chunks.unpersist()
+    write_mark(spark, target_path, KPI_MARK,
+               max(mark, kpi_mark(read_kpis(spark, target_path))))
     return result
 
 

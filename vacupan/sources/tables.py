@@ -113,3 +113,31 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+CONTROL_DIR = "_control"
+
+
+def read_mark(spark: SparkSession, table_path: str, name: str) -> int | None:
+    """A job's stored progress mark for the table, or None if never stored.
+
+    Marks live in ``<table>/_control/<name>`` (ignored by partition
+    discovery) and are written only after the job's data writes succeeded,
+    so a run that failed half-way leaves the previous mark in place.
+    """
+    path = f"{table_path.rstrip('/')}/{CONTROL_DIR}/{name}"
+    try:
+        row = spark.read.schema("mark long").json(path).first()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    return None if row is None else row["mark"]
+
+
+def write_mark(spark: SparkSession, table_path: str, name: str, mark: int
+               ) -> None:
+    """Store a job's progress mark for the table (after its data writes)."""
+    path = f"{table_path.rstrip('/')}/{CONTROL_DIR}/{name}"
+    (spark.createDataFrame([(int(mark),)], "mark long").coalesce(1)
+     .write.mode("overwrite").json(path))
