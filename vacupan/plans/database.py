@@ -90,8 +90,11 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
                              "curated_readings")
     highest, base = curated_marks(target)
     stored = read_mark(spark, target_path, LOAD_MARK)
+    adopted = stored is None
+    if adopted:
+        stored = highest
     if mark is None:
-        mark = highest if stored is None else stored
+        mark = stored
     pending = pending_rows(raw, target, mark)
     if batch_size is None:
         if pending.isEmpty():
@@ -113,11 +116,13 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     observed = Observation("load_curated")
     rows = curate(batch, numbering=numbering, new_id=new_id).observe(
         observed, F.count(F.lit(1)).alias("rows"))
+    if adopted:
+        # Record the adopted mark before the first write to the target.
+        write_mark(spark, target_path, LOAD_MARK, stored)
     append_curated(rows, target_path)
     if cutoff is None:
         cutoff = batch.agg(F.max("id")).first()[0]
-    write_mark(spark, target_path, LOAD_MARK,
-               max(mark, stored or 0, int(cutoff)))
+    write_mark(spark, target_path, LOAD_MARK, max(mark, stored, int(cutoff)))
     return LoadResult(int(observed.get["rows"]), mark, base)
 
 
@@ -177,9 +182,12 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
     """
     curated = require_columns(curated, "curated_readings")
     target = require_columns(read_kpis(spark, target_path), "shift_kpi_target")
+    stored = read_mark(spark, target_path, KPI_MARK)
+    adopted = stored is None
+    if adopted:
+        stored = kpi_mark(target)
     if mark is None:
-        stored = read_mark(spark, target_path, KPI_MARK)
-        mark = kpi_mark(target) if stored is None else stored
+        mark = stored
     result = RefreshResult(mark=mark)
     impacted = impacted_groups(curated, mark).select(*KPI_KEY)
     chunks = group_chunks(impacted, max_groups).persist(
@@ -188,6 +196,9 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
     if result.groups_impacted == 0:
         chunks.unpersist()
         return result
+    if adopted:
+        # Record the adopted mark before the first write to the target.
+        write_mark(spark, target_path, KPI_MARK, stored)
     for chunk in range(1, math.ceil(result.groups_impacted / max_groups) + 1):
         groups = chunks.filter(F.col("chunk") == chunk).select(*KPI_KEY)
         dates = [r["data"] for r in
@@ -208,4 +219,6 @@ def rebuild_shift_kpis(spark: SparkSession, curated: DataFrame,
     """Recompute the whole KPI table from every CURATED row and write it."""
     curated = require_columns(curated, "curated_readings")
     overwrite_table(shift_kpis(curated, now), target_path)
-    return read_kpis(spark, target_path)
+    rebuilt = read_kpis(spark, target_path)
+    write_mark(spark, target_path, KPI_MARK, kpi_mark(rebuilt))
+    return rebuilt
