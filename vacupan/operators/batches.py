@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacupan.operators.joins import join_on_keys
+from vacupan.session import ensure_checkpoint_dir
 
 # Controller fault codes written in place of a measure.
 FAULT_SENTINELS = [-999.0, 3.0e38]
@@ -54,11 +55,15 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
          .withColumn("day", F.to_date("timestamp_utc")))
     in_day = Window.partitionBy("cozedor", "day").orderBy("timestamp_utc")
     upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ensure_checkpoint_dir(raw.sparkSession)
+    # Checkpointed: the readings feed both the per-day tails and the main
+    # path, and must not be deduplicated and windowed twice.
     r = (r.withColumn("state", F.last("estado_batelada", ignorenulls=True)
                       .over(upto))
          .withColumn("prev_ts", F.lag("timestamp_utc").over(in_day))
          .withColumn("prev_state", F.lag("state").over(in_day))
-         .withColumn("prev_steam", F.lag("steam").over(in_day)))
+         .withColumn("prev_steam", F.lag("steam").over(in_day))
+         .checkpoint(eager=True))
     # Hand-over between days: each cooker-day's last reading, paired with
     # the next day the cooker has readings on.
     tails = r.groupBy("cozedor", "day").agg(F.max_by(F.struct(
@@ -87,7 +92,7 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
                  starts.cast("int").alias("starts"), dt_h.alias("dt_h"),
                  F.when(~starts & gap_ok, (F.col("steam") + prev_steam) / 2
                         * _hours(F.col("timestamp_utc"), prev_ts)).alias(
-                     "steam_int"))
+                     "steam_int")).checkpoint(eager=True)
     # Batch number: starts before this day (small per-cooker-day table)
     # plus starts so far within the day.
     day_starts = r.groupBy("cozedor", "day").agg(F.sum("starts").alias("n"))
