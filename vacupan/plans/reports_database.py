@@ -21,7 +21,8 @@ from vacupan.plans.database import (
     rebuild_job,
 )
 from vacupan.schemas import (
-    COLUMN_ALIASES, KPI_KEY, MEAN_COLUMNS, REQUIRED_COLUMNS, require_columns,
+    COLUMN_ALIASES, KPI_KEY, MEAN_COLUMNS, MEASURES, REQUIRED_COLUMNS,
+    require_columns,
 )
 from vacupan.session import scratch_path
 from vacupan.sources.tables import read_table
@@ -91,6 +92,36 @@ def schema_contract(spark: SparkSession, root: str) -> DataFrame:
         rows, "table_name string, column_name string, present boolean")
 
 
+# A reading's identity: one controller block is read once per stamp.
+READING_IDENTITY = ["db_number", "timestamp_utc"]
+
+
+def duplicate_raw_readings(spark: SparkSession, root: str) -> DataFrame:
+    """RAW readings stored again under a later id.
+
+    Two rows are the same reading when they come from the same block at the
+    same stamp (a block is read once per stamp); their values may differ in
+    the last digits.  Each later copy is listed with the lowest id of its
+    reading and whether all its values equal that first copy's; such copies
+    count twice in shift KPIs.  Copies are found by an aggregate (combined
+    map-side) and a join back on the identity, so no group is gathered
+    into one task.
+    """
+    raw, _, _ = _tables(spark, root)
+    values = [*MEASURES, "estado_batelada"]
+    first = F.min_by(F.struct(*values), "id")
+    repeated = raw.groupBy(*READING_IDENTITY).agg(
+        F.min("id").alias("first_id"), first.alias("first"),
+        F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).drop("n")
+    joined = join_on_keys(raw, repeated, READING_IDENTITY, null_safe=True)
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"first.{c}"))
+    return joined.filter(F.col("id") > F.col("first_id")).select(
+        "id", "first_id", "cozedor", "timestamp_utc",
+        same.alias("same_values"))
+
+
 def _impacted(curated: DataFrame, target: DataFrame) -> DataFrame:
     return kpis.impacted_groups(curated, kpi_mark(target))
 
@@ -274,3 +305,16 @@ SELECT data, count(*) AS rows,
        CAST(row_number() OVER (ORDER BY data) AS INTEGER) AS position
 FROM curated_readings GROUP BY data
 """
+
+_VALUES = [*MEASURES, "estado_batelada"]
+DUPLICATE_RAW_READINGS_SQL = f"""
+WITH g AS (SELECT db_number, timestamp_utc, min(id) AS first_id
+           FROM raw_readings GROUP BY ALL HAVING count(*) > 1)
+SELECT r.id, g.first_id, r.cozedor, r.timestamp_utc,
+       {' AND '.join(f'r.{c} IS NOT DISTINCT FROM f.{c}' for c in _VALUES)}
+         AS same_values
+FROM raw_readings r
+JOIN g ON r.db_number = g.db_number AND r.timestamp_utc = g.timestamp_utc
+JOIN raw_readings f ON f.id = g.first_id
+WHERE r.id > g.first_id
+"""
