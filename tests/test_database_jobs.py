@@ -217,3 +217,34 @@ def test_refresh_that_fails_after_a_chunk_is_redone(spark, monkeypatch):
     want = dict(EXPECTED_KPIS)
     want[("2026-06-12", "A", 1, 1)] = (4, 84.0, 62.5, 9)
     assert kpi_view(read_kpis(spark, kpis)) == want
+
+
+def test_incremental_refresh_equals_full_recompute_for_any_split(spark):
+    import random
+    rng = random.Random(11)
+    readings = []
+    for i in range(1, 61):
+        day = 12 + i % 3
+        minute = rng.randint(0, 24 * 60 - 1)
+        ts = f"2026-06-{day:02d} {minute // 60:02d}:{minute % 60:02d}:00"
+        cooker = rng.choice([1, 2, 6])
+        fluxo, db = (1, 100 + cooker) if cooker <= 5 else (2, 195 + cooker)
+        brix = None if i % 9 == 0 else float(rng.randint(70, 90))
+        readings.append((i, ts, db, fluxo, cooker, brix, float(i % 50)))
+    for trial in range(2):
+        cuts = sorted(rng.sample(range(1, 60), 3))
+        curated_path = scratch_path(spark, "t-split")
+        kpis = scratch_path(spark, "t-splitk")
+        last = 0
+        for cut in [*cuts, 60]:
+            batch = readings[:cut]
+            load_curated(spark, raw_rows(spark, batch), curated_path,
+                         batch_size=rng.choice([5, None]))
+            load_curated(spark, raw_rows(spark, batch), curated_path, None)
+            refresh_shift_kpis(spark, read_curated(spark, curated_path), kpis)
+            last = cut
+        assert last == 60
+        full = scratch_path(spark, "t-full")
+        rebuild_shift_kpis(spark, read_curated(spark, curated_path), full)
+        assert kpi_view(read_kpis(spark, kpis)) == kpi_view(read_kpis(
+            spark, full)), trial
