@@ -80,7 +80,12 @@ def round3(col: Column | str) -> Column:
 
 
 def processing_stamp(now=None) -> Column:
-    """Stamp to the whole second: the query time, or ``now`` when given."""
+    """Naive UTC stamp to the whole second: query time, or ``now`` if given.
+
+    The current instant is converted to UTC wall-clock time explicitly, so
+    the stamp does not depend on the session's time zone.
+    """
     if now is not None:
         return F.lit(now).cast("timestamp_ntz")
-    return F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
+    utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return F.date_trunc("second", utc).cast("timestamp_ntz")
