@@ -3,9 +3,9 @@
 Exported files arrive as text lines keyed by object path.  Each file carries
 its own header, which may differ from file to file in case, surrounding
 white space, order and optional columns, so values are matched to names per
-file: every data line is zipped with its own file's header into a map, and
-typed columns are read from that map by name.  The header table holds one
-row per file and is joined to the lines with a size-checked broadcast.
+file: the header table (one row per file) records where each wanted column
+sits in that file, it is joined to the lines with a size-checked broadcast,
+and each line is split once and read by those positions.
 """
 
 from __future__ import annotations
@@ -62,17 +62,30 @@ def drop_if_present(df: DataFrame, names: list[str] | None = None
     return df.drop(*[c for c in names if c in df.columns])
 
 
+# Normalised column names the SILVER rows are read from.
+FIELD_NAMES = ["hora", "turno", "fluxo", "cozedor", *MEASURES,
+               "estado_batelada", "id_raw", "data", "data_ref"]
+
+
+def _position(name: str) -> str:
+    return f"__at_{name}"
+
+
 def file_headers(landed: DataFrame) -> DataFrame:
     """One row per landed file: raw header names and normalised ``columns``.
 
     ``date_column`` is ``data_ref`` when the file has it, else ``data``,
     else NULL; ``has_turno`` tells whether shift is among the columns.
+    ``__at_<name>`` holds the 1-based position of each wanted column in
+    the file's header, 0 when the file lacks it.
     """
     header = landed.filter(F.col("line_no") == 1)
     raw = F.split(F.col("line"), SEP, -1)
     cols = F.transform(raw, normalize_name)
     out = header.select("path", "source_file", raw.alias("raw_names"),
                         cols.alias("columns"))
+    out = out.select("*", *[F.array_position("columns", n).cast("int").alias(
+        _position(n)) for n in FIELD_NAMES])
     return out.withColumn(
         "date_column",
         F.when(F.array_contains("columns", "data_ref"), F.lit("data_ref"))
@@ -112,23 +125,36 @@ def _zip_map(names: Column, values: Column) -> Column:
 
 def data_fields(landed: DataFrame, headers: DataFrame, normalized: bool
                 ) -> DataFrame:
-    """Data lines (after the header) with ``fields``: header name -> text.
+    """Data lines (after the header) with their fields matched to names.
 
-    With ``normalized`` the map is keyed by the trimmed, lower-cased names,
-    otherwise by the names exactly as written.  Values are never trimmed.
+    With ``normalized`` each line is split once into ``values`` and comes
+    with the positions of the wanted columns in its file (read them with
+    :func:`field`).  Otherwise ``fields`` maps the header names exactly as
+    written to the line's values.  Values are never trimmed.
     """
-    names = "columns" if normalized else "raw_names"
-    keep = ["source_file", names, "date_column"]
     data = landed.filter(F.col("line_no") > 1)
-    joined = join_on_keys(data, headers.select(*keep), ["source_file"])
-    values = F.split(F.col("line"), SEP, -1)
-    return joined.select("source_file", "line_no", "line",
-                         _zip_map(F.col(names), values).alias("fields"),
-                         "date_column")
+    if not normalized:
+        joined = join_on_keys(data, headers.select("source_file", "raw_names"),
+                              ["source_file"])
+        values = F.split(F.col("line"), SEP, -1)
+        return joined.select("source_file", "line_no", _zip_map(
+            F.col("raw_names"), values).alias("fields"))
+    positions = [_position(n) for n in FIELD_NAMES]
+    joined = join_on_keys(
+        data, headers.select("source_file", "date_column", *positions),
+        ["source_file"])
+    return joined.select("source_file", "line_no", "date_column", *positions,
+                         F.split(F.col("line"), SEP, -1).alias("values"))
+
+
+def field(name: str) -> Column:
+    """Text of column ``name`` in a line from :func:`data_fields`; '' is NULL."""
+    at = F.col(_position(name))
+    text = F.when(at > 0, F.get(F.col("values"), at - 1))
+    return F.when(text != "", text)
+
 
 
-def _field(name: str) -> Column:
-    return F.nullif(F.col("fields").getItem(name), F.lit(""))
 
 
 def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
@@ -145,19 +171,19 @@ def silver_rows(fields: DataFrame) -> DataFrame:
     (even where that field is empty), else from ``data``.  Missing columns
     are NULL; ``nan`` parses as NaN.
     """
-    date_text = F.when(F.col("date_column") == "data_ref", _field("data_ref")
-                       ).otherwise(_field("data"))
+    date_text = F.when(F.col("date_column") == "data_ref", field("data_ref")
+                       ).otherwise(field("data"))
     typed = fields.select(
-        _field("hora").alias("hora"),
-        _field("turno").alias("turno"),
-        _field("fluxo").cast("double").cast("int").alias("fluxo"),
-        _field("cozedor").cast("double").cast("int").alias("cozedor"),
-        *[_field(m).cast("double").alias(m) for m in MEASURES[:6]],
-        _field("estado_batelada").cast("double").cast("int").alias(
+        field("hora").alias("hora"),
+        field("turno").alias("turno"),
+        field("fluxo").cast("double").cast("int").alias("fluxo"),
+        field("cozedor").cast("double").cast("int").alias("cozedor"),
+        *[field(m).cast("double").alias(m) for m in MEASURES[:6]],
+        field("estado_batelada").cast("double").cast("int").alias(
             "estado_batelada"),
-        _field("pureza").cast("double").alias("pureza"),
-        _field("condensado").cast("double").alias("condensado"),
-        _field("id_raw").cast("long").alias("id_raw"),
+        field("pureza").cast("double").alias("pureza"),
+        field("condensado").cast("double").alias("condensado"),
+        field("id_raw").cast("long").alias("id_raw"),
         parse_date(date_text).alias("data_ref"),
         "source_file",
     )
@@ -170,7 +196,7 @@ def silver_rows(fields: DataFrame) -> DataFrame:
 
 def dropped_lines(fields: DataFrame) -> DataFrame:
     """Data lines that carry no cooker number and never reach SILVER."""
-    return fields.filter(_field("cozedor").isNull()).select(
+    return fields.filter(field("cozedor").isNull()).select(
         "source_file", "line_no")
 
 
