@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vacupan.operators.curate import GLOBAL, curate
 from vacupan.operators.incremental import batch_cutoff, pending_rows
 from vacupan.operators.kpis import (
-    group_chunks, impacted_groups, rows_of_groups, shift_kpis, without_groups,
+    group_chunks, impacted_groups, shift_kpis, without_groups,
 )
 from vacupan.schemas import KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns
 from vacupan.session import scratch_path
@@ -143,26 +143,37 @@ def _stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 
 def replace_groups(spark: SparkSession, rows: DataFrame, target_path: str,
-                   columns: list[str] | None = None,
-                   schema=KPI_SCHEMA) -> int:
+                   columns: list[str] | None = None, schema=KPI_SCHEMA,
+                   dates: list | None = None,
+                   max_groups: int | None = None) -> int:
     """Put ``rows`` in place of their groups' rows in a date-partitioned table.
 
     Only the dates present in ``rows`` are read and rewritten; other groups
     of those dates are carried over unchanged.  Returns how many stored
-    rows were replaced.
+    rows were replaced, counted while the merged rows are staged.  When the
+    caller bounds the number of groups (``max_groups``) their keys are
+    broadcast directly; otherwise the key table's size is checked first.
     """
     columns = columns or KPI_COLUMNS
     rows = rows.select(*columns)
-    dates = [r["data"] for r in rows.select("data").distinct().collect()]
+    if dates is None:
+        dates = [r["data"] for r in rows.select("data").distinct().collect()]
     if not dates:
         return 0
+    read, kept_count = Observation("read"), Observation("kept")
     current = read_or_empty(spark, target_path, schema).select(
-        *columns).filter(F.col("data").isin(dates))
-    removed = current.join(rows.select(*KPI_KEY), KPI_KEY, "left_semi").count()
-    merged = without_groups(current, rows).unionByName(rows)
+        *columns).filter(F.col("data").isin(dates)).observe(
+        read, F.count(F.lit(1)).alias("n"))
+    keys = rows.select(*KPI_KEY)
+    if max_groups is not None:
+        kept = current.join(F.broadcast(keys), KPI_KEY, "left_anti")
+    else:
+        kept = without_groups(current, keys)
+    merged = kept.observe(kept_count, F.count(F.lit(1)).alias("n")
+                          ).unionByName(rows)
     overwrite_dates(_stage(spark, merged, "group-replace"), target_path,
                     columns)
-    return removed
+    return int(read.get["n"]) - int(kept_count.get["n"])
 
 
 def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
@@ -204,8 +215,11 @@ def refresh_shift_kpis(spark: SparkSession, curated: DataFrame,
         dates = [r["data"] for r in
                  groups.select("data").distinct().collect()]
         touched = curated.filter(F.col("data").isin(dates))
-        fresh = shift_kpis(rows_of_groups(touched, groups), now)
-        result.groups_removed += replace_groups(spark, fresh, target_path)
+        # A chunk holds at most max_groups keys: a proven broadcast bound.
+        fresh = shift_kpis(touched.join(F.broadcast(groups), KPI_KEY,
+                                        "left_semi"), now)
+        result.groups_removed += replace_groups(
+            spark, fresh, target_path, dates=dates, max_groups=max_groups)
         result.chunks.append(chunk)
     result.groups_inserted = result.groups_impacted
     chunks.unpersist()
