@@ -43,18 +43,17 @@ def float32_of_word(word: Column | str) -> Column:
     even though the formula reads it several times.
     """
     u = _c(word)
-    sign = F.when(F.shiftright(u, 31) == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
+    sign = F.lit(1.0) - F.shiftright(u, 31).cast("double") * F.lit(2.0)
     exponent = F.shiftright(u, 23).bitwiseAND(F.lit(255))
     mantissa = u.bitwiseAND(F.lit(0x7FFFFF))
-    normal = (mantissa + F.lit(1 << 23)) * F.pow(F.lit(2.0), exponent - 150)
-    subnormal = mantissa * F.pow(F.lit(2.0), F.lit(-149))
-    special = F.when(mantissa == 0, F.lit(float("inf"))).otherwise(
-        F.lit(float("nan")))
-    magnitude = (F.when(exponent == 255, special)
-                 .when(exponent == 0, subnormal)
-                 .otherwise(normal))
-    value = F.when(magnitude.isNaN(), magnitude).otherwise(sign * magnitude)
-    return F.when(u.isNull(), F.lit(None).cast("double")).otherwise(value)
+    magnitude = (
+        F.when(exponent == 0, mantissa * F.lit(2.0 ** -149))
+        .when(exponent == 255, F.when(mantissa == 0, F.lit(float("inf")))
+              .otherwise(F.lit(float("nan"))))
+        .otherwise((mantissa + F.lit(1 << 23))
+                   * F.pow(F.lit(2.0), exponent - 150)))
+    # NaN stays NaN under the sign; -0.0 and -inf come out signed.
+    return sign * magnitude
 
 
 def int16_at(payload: Column | str, offset: int) -> Column:
