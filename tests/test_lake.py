@@ -170,3 +170,12 @@ def test_normalize_and_drop_helpers(spark):
                                "` ID ` int, `Data ` string, COZEDOR int")
     out = drop_if_present(normalize_headers(df))
     assert out.columns == ["cozedor"]
+
+
+def test_repeated_listing_rows_can_be_dropped(spark):
+    files = {"r/a_2026-06-12.csv": [HEADER, _line("2026-06-12", "01:00:00",
+                                                  "C", 1, 1, "80", "60", 1)]}
+    rows = lines_df(spark, files)
+    twice = rows.unionByName(rows.filter("line_no = 2"))
+    assert landed_lines(twice).count() == 3
+    assert landed_lines(twice, drop_copies=True).count() == 2

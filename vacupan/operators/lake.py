@@ -32,14 +32,19 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
-def landed_lines(lines: DataFrame, suffix: str = LANDED_SUFFIX) -> DataFrame:
+def landed_lines(lines: DataFrame, suffix: str = LANDED_SUFFIX,
+                 drop_copies: bool = False) -> DataFrame:
     """Lines of files that land, with ``source_file`` and one trailing CR cut.
 
-    Only paths ending in ``suffix`` (case-sensitive) land.  Rows equal in
-    path and line number are copies of one line and count once.
+    Only paths ending in ``suffix`` (case-sensitive) land.  A listing holds
+    each (path, line number) once; when one may repeat lines, pass
+    ``drop_copies`` to keep one row per (path, line number), at the cost of
+    a shuffle of every line.
     """
-    return (lines.filter(F.col("path").endswith(suffix))
-            .dropDuplicates(["path", "line_no"])
+    landing = lines.filter(F.col("path").endswith(suffix))
+    if drop_copies:
+        landing = landing.dropDuplicates(["path", "line_no"])
+    return (landing
             .select("path", safe_name("path").alias("source_file"),
                     F.col("line_no").cast("int").alias("line_no"),
                     _strip_cr(F.col("line")).alias("line")))
