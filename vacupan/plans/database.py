@@ -100,7 +100,6 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
         if pending.isEmpty():
             return LoadResult(0, mark, base)
         batch = pending
-        cutoff = None
     else:
         cutoff = batch_cutoff(pending, batch_size)
         if cutoff is None:
@@ -115,15 +114,16 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     new_id = F.lit(base) + (F.col("id") - F.lit(floor))
     observed = Observation("load_curated")
     rows = curate(batch, numbering=numbering, new_id=new_id).observe(
-        observed, F.count(F.lit(1)).alias("rows"))
+        observed, F.count(F.lit(1)).alias("rows"),
+        F.max("id_raw").alias("top"))
     if adopted:
         # Record the adopted mark before the first write to the target.
         write_mark(spark, target_path, LOAD_MARK, stored)
     append_curated(rows, target_path)
-    if cutoff is None:
-        cutoff = batch.agg(F.max("id")).first()[0]
-    write_mark(spark, target_path, LOAD_MARK, max(mark, stored, int(cutoff)))
-    return LoadResult(int(observed.get["rows"]), mark, base)
+    metrics = observed.get
+    top = metrics["top"] if metrics["top"] is not None else mark
+    write_mark(spark, target_path, LOAD_MARK, max(mark, stored, int(top)))
+    return LoadResult(int(metrics["rows"]), mark, base)
 
 
 def drain_raw_to_curated(spark: SparkSession, raw: DataFrame, target_path: str,
