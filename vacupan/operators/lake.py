@@ -159,9 +159,6 @@ def field(name: str) -> Column:
     return F.when(text != "", text)
 
 
-
-
-
 def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date text to DATE; empty gives NULL and unparseable text fails."""
     parsed = F.to_date(text, fmt)

@@ -69,10 +69,6 @@ GOLD_COLUMNS = ["ano", "mes", "dia", "hora", "turno", "cozedor", "brix",
                 "kpi_producao"]
 
 
-
-
-
-
 FRAME_SCHEMA = T.StructType([
     T.StructField("timestamp_utc", T.TimestampNTZType()),
     T.StructField("db_number", T.IntegerType()),
