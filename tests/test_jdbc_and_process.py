@@ -55,3 +55,52 @@ def test_batches_cross_midnight_and_integrate_steam(spark):
     # leaves its two intervals out.
     assert math.isclose(second.steam_consumed, 20.0 * 10 / 60)
     assert math.isclose(second.active_hours, 0.5)
+
+
+def _brute_force_batches(rows, max_gap_h=0.5):
+    """Batch totals computed row by row in plain Python."""
+    def ok(v):
+        return (v is not None and v == v and abs(v) != float("inf")
+                and v not in (-999.0, 3.0e38))
+    first = {}
+    for r in sorted(rows, key=lambda r: r["id"]):
+        first.setdefault((r["cozedor"], r["timestamp_utc"]), r)
+    out = {}
+    by_cooker = {}
+    for r in first.values():
+        by_cooker.setdefault(r["cozedor"], []).append(r)
+    for cooker, series in by_cooker.items():
+        series.sort(key=lambda r: r["timestamp_utc"])
+        batch, state, prev = 0, None, None
+        for r in series:
+            new_state = (r["estado_batelada"]
+                         if r["estado_batelada"] is not None else state)
+            starts = prev is None or (new_state is not None and state
+                                      is not None and new_state < state)
+            batch += 1 if starts else 0
+            steam = r["vazao_vapor"] if ok(r["vazao_vapor"]) else None
+            acc = out.setdefault((cooker, batch), [0, 0.0, 0.0])
+            acc[0] += 1
+            if not starts:
+                dt_h = (r["timestamp_utc"] - prev[0]).total_seconds() / 3600
+                if dt_h <= max_gap_h:
+                    acc[1] += dt_h
+                    if steam is not None and prev[1] is not None:
+                        acc[2] += (steam + prev[1]) / 2 * dt_h
+            state, prev = new_state, (r["timestamp_utc"], steam)
+    return out
+
+
+def test_batch_kpis_match_brute_force_on_real_readings(spark, data_dir):
+    from vacupan.sources.tables import read_table
+    raw = read_table(spark, f"{data_dir}/sf0.01", "raw_readings")
+    want = _brute_force_batches([r.asDict() for r in raw.collect()])
+    got = {(r.cozedor, r.batch_no): (r.readings, r.active_hours,
+                                     r.steam_consumed or 0.0)
+           for r in batch_summary(batch_readings(raw)).collect()}
+    assert set(got) == set(want)
+    for key, (n, hours, steam) in want.items():
+        g = got[key]
+        assert g[0] == n, key
+        assert math.isclose(g[1], hours, rel_tol=1e-9, abs_tol=1e-9), key
+        assert math.isclose(g[2], steam, rel_tol=1e-6, abs_tol=1e-6), key

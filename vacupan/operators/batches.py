@@ -6,7 +6,7 @@ code.  Readings are handled per cooker and day, a group whose size is
 bounded by the sampling rate, never by the length of the history: windows
 run inside each cooker-day, and the hand-over between days goes through a
 small table of each cooker-day's last reading.  Repeated copies of one
-reading (same cooker and stamp) count once.
+reading (same cooker and stamp) count once: the copy with the lowest id.
 
 Fault sentinels and NaN are not process values: a measure is used only when
 it is finite, not NaN and not one of the controller's fault codes.
@@ -46,12 +46,16 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
     hours (0 across a batch start or a gap above ``max_gap_minutes``), and
     ``steam_int`` the steam flow integrated over it (trapezoid rule).
     """
-    r = (raw.select("cozedor", "timestamp_utc", "estado_batelada",
+    values = ["estado_batelada", "steam", "brix", "pureza", "nivel"]
+    picked = F.min_by(F.struct(*values), "id")
+    r = (raw.select("id", "cozedor", "timestamp_utc", "estado_batelada",
                     valid_measure("vazao_vapor").alias("steam"),
                     valid_measure("brix").alias("brix"),
                     valid_measure("pureza").alias("pureza"),
                     valid_measure("nivel").alias("nivel"))
-         .dropDuplicates(["cozedor", "timestamp_utc"])
+         .groupBy("cozedor", "timestamp_utc").agg(picked.alias("v"))
+         .select("cozedor", "timestamp_utc",
+                 *[F.col(f"v.{c}").alias(c) for c in values])
          .withColumn("day", F.to_date("timestamp_utc")))
     in_day = Window.partitionBy("cozedor", "day").orderBy("timestamp_utc")
     upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -69,21 +73,29 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
     tails = r.groupBy("cozedor", "day").agg(F.max_by(F.struct(
         "timestamp_utc", "state", "steam"), "timestamp_utc").alias("t"))
     by_cooker = Window.partitionBy("cozedor").orderBy("day")
+    days_upto = by_cooker.rowsBetween(Window.unboundedPreceding,
+                                      Window.currentRow)
+    # The last known state carries over days whose states are all NULL.
     tails = tails.select(
         "cozedor", "day",
-        F.lag("t").over(by_cooker).alias("before"),
-        F.count(F.lit(1)).over(by_cooker.rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)).alias("day_no"))
+        F.struct(F.col("t.timestamp_utc").alias("timestamp_utc"),
+                 F.last("t.state", ignorenulls=True).over(days_upto).alias(
+                     "state"),
+                 F.col("t.steam").alias("steam")).alias("tail"))
+    tails = tails.select(
+        "cozedor", "day", F.lag("tail").over(by_cooker).alias("before"),
+        F.count(F.lit(1)).over(days_upto).alias("day_no"))
     r = join_on_keys(r, tails, ["cozedor", "day"])
     first = F.col("prev_ts").isNull()
+    carried = F.col("before.state")
     prev_ts = F.when(first, F.col("before.timestamp_utc")).otherwise(
         F.col("prev_ts"))
-    prev_state = F.when(first, F.col("before.state")).otherwise(
-        F.col("prev_state"))
+    prev_state = F.when(first, carried).otherwise(
+        F.coalesce(F.col("prev_state"), carried))
     prev_steam = F.when(first, F.col("before.steam")).otherwise(
         F.col("prev_steam"))
-    state = F.coalesce(F.col("state"), prev_state)
-    starts = prev_ts.isNull() | (state < prev_state)
+    state = F.coalesce(F.col("state"), carried)
+    starts = prev_ts.isNull() | F.coalesce(state < prev_state, F.lit(False))
     gap_ok = _hours(F.col("timestamp_utc"), prev_ts) <= max_gap_minutes / 60
     dt_h = F.when(~starts & gap_ok, _hours(F.col("timestamp_utc"), prev_ts)
                   ).otherwise(F.lit(0.0))
