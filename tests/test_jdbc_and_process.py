@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import uuid
 
+import pytest
 from vacupan.operators.batches import batch_readings, batch_summary
 from vacupan.schemas import RAW_SCHEMA
 from vacupan.sources.jdbc import append_raw, read_raw_by_ranges
@@ -91,9 +92,10 @@ def _brute_force_batches(rows, max_gap_h=0.5):
     return out
 
 
-def test_batch_kpis_match_brute_force_on_real_readings(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_kpis_match_brute_force_on_real_readings(spark, data_dir, scale):
     from vacupan.sources.tables import read_table
-    raw = read_table(spark, f"{data_dir}/sf0.01", "raw_readings")
+    raw = read_table(spark, f"{data_dir}/{scale}", "raw_readings")
     want = _brute_force_batches([r.asDict() for r in raw.collect()])
     got = {(r.cozedor, r.batch_no): (r.readings, r.active_hours,
                                      r.steam_consumed or 0.0)
