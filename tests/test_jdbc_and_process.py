@@ -1,4 +1,4 @@
-"""Relational round trip with NaN and NULL; batch KPIs on a tiny history."""
+"""Relational round trip with NaN and NULL; batch KPIs against brute force."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import math
 import uuid
 
 import pytest
+
 from vacupan.operators.batches import batch_readings, batch_summary
 from vacupan.schemas import RAW_SCHEMA
 from vacupan.sources.jdbc import append_raw, read_raw_by_ranges
