@@ -25,12 +25,11 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def shingle_sets(texts: list[str], width: int = _WIDTH) -> list[np.ndarray]:
-    """Sorted distinct 64-bit hashes of each text's runs of ``width`` words.
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` and where each text's words begin.
 
-    A-Z count as a-z.  A text with fewer words is one shingle; a text
-    without words has none.  Word hashes are differences of running sums of
-    a polynomial over the bytes of all texts.
+    A-Z count as a-z.  Word hashes are differences of running sums of a
+    polynomial over the bytes of all texts.
     """
     encoded = [text.encode("utf-8", "replace") for text in texts]
     data = np.frombuffer(b"\n".join([b"", *encoded, b""]), np.uint8)
@@ -41,11 +40,19 @@ def shingle_sets(texts: list[str], width: int = _WIDTH) -> list[np.ndarray]:
         _VALUES[data] * _powers(_BASE, len(data)))])
     inverse = _powers(pow(_BASE, -1, 1 << 64), len(data))
     hashes = _mixed((sums[ends] - sums[starts]) * inverse[starts])
+    return hashes, np.searchsorted(starts, np.cumsum([1, *[len(e) + 1 for e in encoded]]))
+
+
+def shingle_sets(texts: list[str], width: int = _WIDTH) -> list[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each text's runs of ``width`` words.
+
+    A text with fewer words is one shingle; a text without words has none.
+    """
+    hashes, bounds = word_hashes(texts)
     runs = hashes.copy()
     for step in range(1, width):
         runs[:len(runs) - step] = _mixed(runs[:len(runs) - step]) + hashes[step:]
     runs = _mixed(runs)
-    bounds = np.searchsorted(starts, np.cumsum([1, *[len(e) + 1 for e in encoded]]))
     found = []
     for first, last in zip(bounds, bounds[1:]):
         if last - first >= width:
