@@ -6,8 +6,9 @@ shingles known to be frequent come last in ours, so that widespread passages
 seldom bring texts together.  Texts that share such a shingle are partitioned
 into groups around the text that shares the most.  For each group the union
 of its shingles is stored; a text is compared with the members of a group
-only if the union holds enough of the text's shingles.  The links found are
-exact, and connected texts form a component.
+only if the union holds enough of the text's shingles.  Before any sets are
+sent, short bitmaps rule out texts that merely share a passage.  The links
+found are exact, and connected texts form a component.
 """
 
 from __future__ import annotations
@@ -54,29 +55,39 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``id``, ``size``, ``sign`` (hash of the set) and ``prefix`` of each text."""
+    """``id``, ``size``, ``sign`` (hash of the set), ``prefix`` and ``bits``.
+
+    ``bits`` has a bit for each residue of the shingles, set if an odd number
+    of them has it.  Two texts' bits differ in at most as many places as
+    their sets do.
+    """
     last = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sizes, signs, prefixes = [], [], []
+                sizes, signs, prefixes, bits = [], [], [], []
                 for found in shingle_sets(part.column("text").to_pylist()):
                     at = np.minimum(np.searchsorted(last.value, found), max(len(last.value) - 1, 0))
                     late = last.value[at] == found if len(last.value) else np.zeros(len(found), bool)
                     count = len(found) - _needed(len(found)) + 1 if len(found) else 0
                     prefixes.append(np.concatenate([found[~late], found[late]])[:count])
                     sizes.append(len(found))
+                    width = max(64, 1 << len(found).bit_length())
+                    places = (found & np.uint64(width - 1)).astype(np.int64)
+                    bits.append(np.packbits(np.bincount(places, minlength=width) & 1).tobytes())
                     mixed = (found ^ (found >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
                     signs.append(found.sum().tobytes() + mixed.sum().tobytes())
                 ends = np.cumsum([0, *map(len, prefixes)])
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array(sizes, pa.int64()), pa.array(signs, pa.binary()),
                     pa.LargeListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64)).cast(
-                        pa.list_(pa.int64()))], ["id", "size", "sign", "prefix"])
+                        pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                    ["id", "size", "sign", "prefix", "bits"])
 
-    return texts.mapInArrow(profile, "id long, size long, sign binary, prefix array<long>")
+    return texts.mapInArrow(
+        profile, "id long, size long, sign binary, prefix array<long>, bits binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -109,6 +120,40 @@ def _overlaps(query: np.ndarray, shingles: np.ndarray, owner: np.ndarray, texts:
     return np.bincount(owner[places], minlength=texts)
 
 
+def _folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Bitmaps (one to a row) for ``width`` residues, in words of 64."""
+    while bits.shape[1] > width:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def may_link(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows of a group whose bitmaps allow a link with a member, or, for
+    members, with any other row."""
+    rows = rows.reset_index(drop=True)
+    ids, sizes = rows["id"].to_numpy(), rows["size"].to_numpy()
+    member = rows["member"].to_numpy(bool)
+    width = rows["bits"].map(len).to_numpy() * 8
+    bits = {w: np.unpackbits(np.frombuffer(b"".join(rows["bits"][width == w]), np.uint8)).reshape(-1, w)
+            for w in np.unique(width)}
+    found = np.zeros(len(rows), bool)
+    for w, asking in bits.items():
+        # Sets of similar size have bitmaps of the same or the next length.
+        for other in (w // 2, w, w * 2):
+            if other not in bits:
+                continue
+            there = np.flatnonzero((width == other) & member)
+            known = _folded(bits[other][member[width == other]], min(w, other))
+            for at, query in zip(np.flatnonzero(width == w), _folded(asking, min(w, other))):
+                apart = np.bitwise_count(known ^ query).sum(axis=1)
+                near = (apart * (100 + SIMILAR_PERCENT)
+                        <= (sizes[there] + sizes[at]) * (100 - SIMILAR_PERCENT)) & (ids[there] != ids[at])
+                found[there[near]] = True
+                found[at] |= near.any()
+    return rows.loc[found, ["id", "group", "block", "leads", "member"]]
+
+
 def open_group(rows: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) among the members of a group and from other texts to them.
 
@@ -196,10 +241,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Groups of one text that nothing else visits need no look.
     alone = visits.groupBy("group").agg(F.count_distinct("id").alias("texts")).filter("texts > 1")
-    visits = cut_lineage(visits.join(alone.select("group"), "group", "left_semi"))
+    visits = visits.join(alone.select("group"), "group", "left_semi")
+    visits = cut_lineage(visits.select("id", "group", "block", "leads", "member").join(
+        one.select("id", "size", "bits"), "id").groupBy("group", "block").applyInPandas(
+        may_link, "id long, group long, block int, leads boolean, member boolean"))
     wanted = checked_broadcast(visits.select("id").distinct())
     opened = texts.join(wanted, "id", "left_semi").mapInArrow(sets_of, "id long, shingles binary")
-    links = visits.select("id", "group", "block", "leads", "member").join(opened, "id").groupBy(
+    links = visits.join(opened, "id").groupBy(
         "group", "block").applyInPandas(open_group, "a long, b long")
     found = components(links)
     named = sets.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").select(
