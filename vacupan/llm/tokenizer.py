@@ -3,7 +3,7 @@
 The tokenizers used here never build a token across the start of a run of
 white space.  A text's tokens are therefore those of its pieces, each with
 the single space before it.  Pieces repeat a lot, so each worker encodes a
-new piece once, in batches, and keeps the outcome; the kept pieces are
+new piece once and keeps the outcome; the kept pieces are
 dropped when they exceed a fixed number.
 """
 
@@ -35,16 +35,34 @@ class Pieces:
     def __init__(self, tokenizer, lead: str, measure: Callable) -> None:
         self.tokenizer, self.lead, self.measure = tokenizer, lead, measure
         self.known: dict[str, object] = {}
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.units: dict[str, list[int]] = {}
+        self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.model = tokenizer.model
 
     def learn(self, pieces: Iterable[str]) -> dict[str, object]:
         """The table of known pieces, in which all of ``pieces`` are present."""
-        new = list(set(pieces).difference(self.known))
+        wanted = set(pieces)
+        new = list(wanted.difference(self.known))
         if len(self.known) + len(new) > MAX_PIECES:
-            self.known = {}
-            new = list(set(pieces))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(
-                [self.lead + piece for piece in part], add_special_tokens=False)
-            self.known.update(zip(part, [self.measure(e.ids) for e in encoded]))
+            self.known, self.units, new = {}, {}, list(wanted)
+        for piece in new:
+            self.known[piece] = self.measure(self._encode(self.lead + piece))
         return self.known
+
+    def _encode(self, piece: str) -> list[int]:
+        """Ids of one piece, by the tokenizer's own steps.
+
+        Words with different marks around them share the units they are
+        split into, so most units are known when a new piece comes up.
+        """
+        if any(mark in piece for mark in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if self.normalizer is not None:
+            piece = self.normalizer.normalize_str(piece)
+        ids: list[int] = []
+        for unit, _ in self.splitter.pre_tokenize_str(piece):
+            if unit not in self.units:
+                self.units[unit] = [token.id for token in self.model.tokenize(unit)]
+            ids += self.units[unit]
+        return ids
