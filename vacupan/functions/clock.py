@@ -50,7 +50,16 @@ GAPLESS_SHIFTS = ShiftCalendar((
 def micros_of_day(ts: Column | str) -> Column:
     """Microseconds since midnight of a TIMESTAMP_NTZ value."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.date_trunc("DAY", ts), ts)
+    whole = F.hour(ts).cast("long") * 3600 + F.minute(ts) * 60
+    return whole * _US_PER_SECOND + (
+        F.date_part(F.lit("SECOND"), ts) * _US_PER_SECOND).cast("long")
+
+
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from one TIMESTAMP_NTZ value to another, in any zone."""
+    days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("long")
+    return (days * 86_400 * _US_PER_SECOND + micros_of_day(later)
+            - micros_of_day(earlier))
 
 
 def reading_date(ts: Column | str) -> Column:

@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vacupan.functions.clock import micros_between
 from vacupan.operators.joins import join_on_keys
 from vacupan.session import ensure_checkpoint_dir
 
-# Controller fault codes written in place of a measure.
+# Controller fault codes written in place of a measure, as 32-bit floats.
 FAULT_SENTINELS = [-999.0, 3.0e38]
 # Readings further apart than this are not integrated across (offline).
 DEFAULT_MAX_GAP_MINUTES = 30
@@ -30,12 +31,13 @@ def valid_measure(col: str) -> Column:
     """The measure, or NULL when it is NaN, infinite or a fault code."""
     c = F.col(col)
     bad = (c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
-           | c.isin(FAULT_SENTINELS))
+           | c.cast("float").isin(
+               [F.lit(code).cast("float") for code in FAULT_SENTINELS]))
     return F.when(~bad, c)
 
 
 def _hours(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", earlier, later) / 3.6e9
+    return micros_between(earlier, later) / 3.6e9
 
 
 def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTES

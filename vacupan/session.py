@@ -59,6 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all "
+                             "executors share")
         current = tempfile.mkdtemp(prefix="vacupan-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if not sc.getCheckpointDir():
