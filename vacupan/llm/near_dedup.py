@@ -51,7 +51,7 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     sample = texts.filter(F.pmod(F.xxhash64("id"), F.lit(ORDER_SAMPLE)) == 0).select("text")
     counts = sample.mapInArrow(sets, "shingle long").groupBy("shingle").count().filter("count > 1")
     top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_MAX).select("shingle")
-    return np.sort(top.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(top.toArrow()["shingle"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:

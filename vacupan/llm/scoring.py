@@ -101,7 +101,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
                 for kind, seen in ((_GRAMS, keys), (_WORDS, word_hashes(part)[0].view(np.int64))):
                     for kept, new in zip(found[kind], np.unique(seen, return_counts=True)):
                         kept.append(new)
-                    if len(found[kind][0]) > 16:
+                    if len(found[kind][0]) > 4:
                         merged = _summed(*found[kind])
                         found[kind] = ([merged[0]], [merged[1]])
         for kind, (keys, counts) in found.items():
@@ -127,7 +127,7 @@ def context_counts(grams: DataFrame, total: int) -> pd.DataFrame:
     summed = spread.groupBy("depth", "context", "next").agg(F.sum("count").alias("count"))
     frequent = summed.groupBy("depth", "context").agg(F.sum("count").alias("seen")).filter(
         F.col("seen") >= MIN_SHARE * total)
-    return summed.join(frequent.drop("seen"), ["depth", "context"]).toPandas()
+    return summed.join(frequent.drop("seen"), ["depth", "context"]).toArrow().to_pandas()
 
 
 class SuffixTree:
@@ -222,7 +222,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         if room < 0:
             break
         least = row["count"]
-    common = words.filter(F.col("count") >= F.lit(float(least))).toPandas().sort_values("key")
+    common = words.filter(F.col("count") >= F.lit(float(least))).toArrow().to_pandas().sort_values("key")
     common = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["count"].to_numpy()))
     model = str(id(tree)) + str(symbols_seen)
 
