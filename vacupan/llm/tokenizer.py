@@ -39,6 +39,11 @@ class Pieces:
         self.units: dict[str, list[int]] = {}
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.model = tokenizer.model
+        # What the splitter makes of the lead, if it keeps a plain word whole
+        # and cuts a mark off its end; None if it doesn't.
+        units = [unit for unit, _ in self.splitter.pre_tokenize_str(f"{lead}word.")]
+        whole = len(units) == 2 and units[0].endswith("word") and units[1] == "."
+        self.lead_unit = units[0][:-4] if whole and self.normalizer is None else None
 
     def learn(self, pieces: Iterable[str]) -> dict[str, object]:
         """The table of known pieces, in which all of ``pieces`` are present."""
@@ -47,7 +52,14 @@ class Pieces:
         if len(self.known) + len(new) > MAX_PIECES:
             self.known, self.units, new = {}, {}, list(wanted)
         for piece in new:
-            self.known[piece] = self.measure(self._encode(self.lead + piece))
+            word = piece.removesuffix(".").removesuffix(",") if self.lead_unit else ""
+            if len(piece) - len(word) <= 1 and word.isascii() and word.isalpha():
+                ids = [token.id for token in self.model.tokenize(self.lead_unit + word)]
+                if word != piece:
+                    ids += self._encode(piece[-1])
+            else:
+                ids = self._encode(self.lead + piece)
+            self.known[piece] = self.measure(ids)
         return self.known
 
     def _encode(self, piece: str) -> list[int]:
