@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 
 # White space followed by a space: here pieces are no longer independent.
 SPACE_RUN = re.compile(r"\s ")
-MAX_PIECES = 500_000
+MAX_PIECES = 1_000_000
 _tokenizers: dict[int, object] = {}
 
 
