@@ -8,7 +8,7 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ["plc_frames", "raw_readings", "curated_readings",
+TABLES = ["plc_frames", "landed_frames", "raw_readings", "curated_readings",
           "shift_kpi_target", "bronze_lines"]
 
 

@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from vacupan.operators.batches import batch_readings, batch_summary
+from vacupan.plans.reports_process import cooker_day_summary
 from vacupan.schemas import RAW_SCHEMA
 from vacupan.sources.jdbc import append_raw, read_raw_by_ranges
 
@@ -59,6 +60,17 @@ def test_batches_cross_midnight_and_integrate_steam(spark):
     assert math.isclose(second.active_hours, 0.5)
 
 
+def test_cooker_days_count_batches_where_they_end(spark, tmp_path):
+    rows = [reading(0, 3, 10.0, 80.0), reading(30, 5, 10.0, 84.0),  # 23:30
+            reading(60, 0, 20.0, 70.0), reading(90, 5, 20.0, 75.0)]  # next day
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(str(tmp_path / "raw_readings.parquet"))
+    days = cooker_day_summary(spark, str(tmp_path)).orderBy("data").collect()
+    assert [r.batches for r in days] == [0, 1]
+    assert days[0].mean_cycle_hours is None and days[0].steam_per_brix is None
+    # 5 units of steam for 4 points of brix; the second batch still runs.
+    assert (days[1].mean_cycle_hours, days[1].steam_per_brix) == (1.0, 1.25)
+
+
 def _brute_force_batches(rows, max_gap_h=0.5):
     """Batch totals computed row by row in plain Python."""
     def ok(v):

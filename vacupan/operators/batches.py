@@ -123,8 +123,10 @@ def batch_summary(readings: DataFrame) -> DataFrame:
 
     Batches are grouped on (cooker, batch_no), so a batch that crosses
     midnight is still one row; partial aggregation keeps a long batch from
-    weighing on one task.
+    weighing on one task.  ``ended_at`` is the first reading of the cooker's
+    next batch, NULL for a batch that is still running.
     """
+    following = Window.partitionBy("cozedor").orderBy("batch_no")
     return readings.groupBy("cozedor", "batch_no").agg(
         F.min("timestamp_utc").alias("batch_start"),
         F.max("timestamp_utc").alias("batch_end"),
@@ -136,4 +138,5 @@ def batch_summary(readings: DataFrame) -> DataFrame:
         F.max_by("brix", F.when(F.col("brix").isNotNull(),
                                 F.col("timestamp_utc"))).alias("brix_end"),
         F.avg("pureza").alias("pureza_media"),
-        F.max("state").alias("last_state"))
+        F.max("state").alias("last_state")).withColumn(
+        "ended_at", F.lead("batch_start").over(following))

@@ -171,11 +171,18 @@ def silver_rows(fields: DataFrame) -> DataFrame:
 
     ``data_ref`` comes from the file's ``data_ref`` column when it has one
     (even where that field is empty), else from ``data``.  Missing columns
-    are NULL; ``nan`` parses as NaN.
+    are NULL; ``nan`` parses as NaN.  Unparseable date text fails, also on
+    rows that would drop out.
     """
     date_text = F.when(F.col("date_column") == "data_ref", field("data_ref")
                        ).otherwise(field("data"))
-    typed = fields.select(
+    # The date is checked in the filter itself: Spark moves filters forward,
+    # so a later check would not see the rows without a cooker.
+    unreadable = date_text.isNotNull() & F.try_to_date(date_text, "yyyy-MM-dd").isNull()
+    known = F.when(unreadable, F.raise_error(F.concat(
+        F.lit("unparseable date text: "), date_text)).cast("boolean")).otherwise(
+        field("cozedor").cast("double").isNotNull())
+    typed = fields.filter(known).select(
         field("hora").alias("hora"),
         field("turno").alias("turno"),
         field("fluxo").cast("double").cast("int").alias("fluxo"),
@@ -189,8 +196,7 @@ def silver_rows(fields: DataFrame) -> DataFrame:
         parse_date(date_text).alias("data_ref"),
         "source_file",
     )
-    return (typed.filter(F.col("cozedor").isNotNull())
-            .withColumn("ano", F.year("data_ref"))
+    return (typed.withColumn("ano", F.year("data_ref"))
             .withColumn("mes", F.month("data_ref"))
             .withColumn("dia", F.dayofmonth("data_ref"))
             .select(*SILVER_COLUMNS))

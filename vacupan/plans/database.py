@@ -21,10 +21,9 @@ from vacupan.operators.kpis import (
     group_chunks, impacted_groups, shift_kpis, without_groups,
 )
 from vacupan.schemas import KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns
-from vacupan.session import scratch_path
 from vacupan.sources.tables import (
     append_curated, overwrite_dates, overwrite_table, read_curated, read_kpis,
-    read_mark, read_or_empty, stage, write_mark,
+    read_mark, read_or_empty, staged, write_mark,
 )
 
 DEFAULT_BATCH_SIZE = 120_000
@@ -138,10 +137,6 @@ def drain_raw_to_curated(spark: SparkSession, raw: DataFrame, target_path: str,
             return runs
 
 
-def _stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    return stage(spark, df, scratch_path(spark, label))
-
-
 def replace_groups(spark: SparkSession, rows: DataFrame, target_path: str,
                    columns: list[str] | None = None, schema=KPI_SCHEMA,
                    dates: list | None = None,
@@ -153,9 +148,17 @@ def replace_groups(spark: SparkSession, rows: DataFrame, target_path: str,
     rows were replaced, counted while the merged rows are staged.  When the
     caller bounds the number of groups (``max_groups``) their keys are
     broadcast directly; otherwise the key table's size is checked first.
+    ``rows`` is computed once, however many steps read it.
     """
     columns = columns or KPI_COLUMNS
-    rows = rows.select(*columns)
+    with staged(spark, rows.select(*columns), "new-groups") as new:
+        return _replace_staged(spark, new, target_path, columns, schema,
+                               dates, max_groups)
+
+
+def _replace_staged(spark: SparkSession, rows: DataFrame, target_path: str,
+                    columns: list[str], schema, dates: list | None,
+                    max_groups: int | None) -> int:
     if dates is None:
         dates = [r["data"] for r in rows.select("data").distinct().collect()]
     if not dates:
@@ -171,8 +174,8 @@ def replace_groups(spark: SparkSession, rows: DataFrame, target_path: str,
         kept = without_groups(current, keys)
     merged = kept.observe(kept_count, F.count(F.lit(1)).alias("n")
                           ).unionByName(rows)
-    overwrite_dates(_stage(spark, merged, "group-replace"), target_path,
-                    columns)
+    with staged(spark, merged, "group-replace") as merged:
+        overwrite_dates(merged, target_path, columns)
     return int(read.get["n"]) - int(kept_count.get["n"])
 
 

@@ -9,9 +9,10 @@ and steam it took.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacupan.functions.clock import micros_between
 from vacupan.operators.batches import batch_readings, batch_summary
 from vacupan.sources.tables import read_table
 
@@ -23,10 +24,16 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
                                                    "raw_readings")))
 
 
+def _complete() -> Column:
+    return ((F.col("last_state") >= COMPLETE_STATE)
+            & F.col("ended_at").isNotNull())
+
+
 def steam_consumption_kpi(spark: SparkSession, root: str) -> DataFrame:
     """Steam consumed per cooker and batch, with the batch's time span.
 
-    ``complete`` tells whether the batch reached the last state code, so
+    ``complete`` tells whether the batch reached the last state code and
+    another batch followed, so
     partial batches at the edges of the history can be told apart.
     """
     b = _batches(spark, root)
@@ -36,7 +43,7 @@ def steam_consumption_kpi(spark: SparkSession, root: str) -> DataFrame:
         F.round("steam_consumed", 4).alias("steam_consumed"),
         F.round(F.when(F.col("active_hours") > 0, F.col("steam_consumed")
                        / F.col("active_hours")), 4).alias("steam_rate"),
-        (F.col("last_state") >= COMPLETE_STATE).alias("complete"))
+        _complete().alias("complete"))
 
 
 def process_efficiency_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -60,4 +67,28 @@ def process_efficiency_kpi(spark: SparkSession, root: str) -> DataFrame:
                        gain / F.col("steam_consumed")), 6).alias(
             "brix_per_steam"),
         F.round("pureza_media", 3).alias("pureza_media"),
-        (F.col("last_state") >= COMPLETE_STATE).alias("complete"))
+        _complete().alias("complete"))
+
+
+def cooker_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cooker and day: batches completed, cycle hours, steam per brix.
+
+    A complete batch counts on the day its successor starts.  Days with
+    readings but no completed batch have 0 batches and NULL figures.
+    ``steam_per_brix`` covers the batches with known steam and a brix gain.
+    """
+    gain = F.col("brix_end") - F.col("brix_start")
+    useful = F.col("steam_consumed").isNotNull() & (gain > 0)
+    done = _batches(spark, root).filter(_complete()).groupBy(
+        F.to_date("ended_at").alias("data"), "cozedor").agg(
+        F.count(F.lit(1)).alias("batches"),
+        (F.avg(micros_between(F.col("batch_start"), F.col("ended_at")))
+         / 3.6e9).alias("mean_cycle_hours"),
+        (F.sum(F.when(useful, F.col("steam_consumed")))
+         / F.sum(F.when(useful, gain))).alias("steam_per_brix"))
+    days = read_table(spark, root, "raw_readings").select(
+        F.to_date("timestamp_utc").alias("data"), "fluxo", "cozedor").distinct()
+    return days.join(done, ["data", "cozedor"], "left").select(
+        "data", "fluxo", "cozedor",
+        F.coalesce("batches", F.lit(0)).cast("long").alias("batches"),
+        "mean_cycle_hours", "steam_per_brix")

@@ -8,6 +8,9 @@ partition instead of appending twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,7 @@ from vacupan.schemas import (
     CURATED_COLUMNS, CURATED_SCHEMA, KPI_COLUMNS, KPI_SCHEMA, RAW_COLUMNS,
     RAW_SCHEMA,
 )
+from vacupan.session import scratch_path
 
 LOAD_BATCH = "load_batch"
 
@@ -105,14 +109,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and return it read back from there.
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, label: str
+           ) -> Iterator[DataFrame]:
+    """``df`` written to a new scratch folder and read back from there.
 
     Used before replacing partitions of a table the rows were computed
-    from, so the overwrite never reads the files it replaces.
+    from, so the overwrite never reads the files it replaces, and for rows
+    that several steps need.  The folder is deleted on leaving the block,
+    also after a failure.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = scratch_path(spark, label)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(
+            folder, True)
 
 
 CONTROL_DIR = "_control"
