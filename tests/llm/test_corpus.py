@@ -203,6 +203,16 @@ def test_scores_are_probabilities_and_base_is_exact(docs, texts):
         base = sum(math.log10((seen[word] + 1) / scale) for word in own)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
         assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(seen[w] > 0 for w in own))
+        if all(seen[word] for word in own):  # each word counts for at least half its share
+            assert got[i].score >= sum(math.log10(seen[w] / seen.total() / 2) for w in own) - 1e-6
+
+
+def test_score_is_the_same_when_words_are_joined(docs, monkeypatch):
+    fold = F.col("doc_id") % 4 == 0
+    sent = {i: r.score for i, r in _by_id(scoring.score_texts(docs, fold)).items()}
+    monkeypatch.setattr(scoring, "COMMON_WORDS", 5)
+    joined = {i: r.score for i, r in _by_id(scoring.score_texts(docs, fold)).items()}
+    assert joined == pytest.approx(sent)
 
 
 def test_next_bytes_add_up_to_one():

@@ -1,7 +1,7 @@
 """Text scores from a probabilistic suffix tree learned from the corpus.
 
 The tree predicts a text byte by byte (words in lower case, one space
-between them, then an end mark).  Every context of up to six bytes is
+after each, then an end mark).  Every context of up to six bytes is
 counted over all training texts.  A context is retained if its next-byte
 distribution diverges from that of the context one byte shorter by more than
 its extra parameters cost; each distribution is smoothed by the shorter one.
@@ -9,7 +9,10 @@ Scoring uses the longest retained context before each byte.
 
 A context must make up a fixed share of all bytes, so there are at most
 ``DEPTH / MIN_SHARE`` of them however large the corpus is, and the tree can
-be sent to every task.
+be sent to every task.  What the corpus tells beyond that lies in the counts of
+all its words: a word's probability is the mean of what the tree gives it
+and of its share of the training tokens.  Common words' counts are sent to
+every task, and all others are joined.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Also returns where each text begins; its first end mark belongs to it
     and the others keep contexts from reaching into the next text.
     """
-    parts = [text.encode("utf-8", "replace") for text in texts]
+    parts = [text.encode("utf-8", "replace") + b" " for text in texts]
     data = np.frombuffer(b"\n" * DEPTH + (b"\n" * DEPTH).join([*parts, b""]), np.uint8)
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     inside = np.ones(len(data), bool)
@@ -51,12 +54,9 @@ def symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside[(stops[:, None] + np.arange(DEPTH)).ravel()] = False
     body = _LOWER[data[inside]]
     blank = _BLANK[body]
-    # A blank stays if a word follows it directly and another came before.
-    last_blank = blank & np.append(~blank[1:] & (owner[1:] == owner[:-1]), False)[:len(blank)]
-    words_before = np.cumsum(~blank) - ~blank
-    begins = np.searchsorted(owner, np.arange(len(parts)))
-    base = np.append(words_before, (~blank).sum())[begins]
-    keep = ~blank | (last_blank & (words_before > base[owner]))
+    # Of the blanks that follow a word, the first stays.
+    keep = ~blank
+    keep[1:] |= ~blank[:-1] & (owner[1:] == owner[:-1])
     body, owner = np.where(blank, ord(" "), body)[keep], owner[keep]
     lengths = np.bincount(owner, minlength=len(parts)) + DEPTH
     starts = DEPTH + np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
@@ -174,8 +174,9 @@ class SuffixTree:
             above_at[kept] = np.arange(len(kept))
             chance, first_above, first = new, first, first + len(kept)
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """``log10`` of each text's probability."""
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``log10`` of the probability of each word, and of each text's end,
+        after all that stands before it."""
         data, starts = symbols(texts)
         at = _places(data, starts)
         node = np.zeros(len(at), np.int32)
@@ -185,7 +186,16 @@ class SuffixTree:
             open_at, below = open_at[below > 0], below[below > 0]
             node[open_at] = below
         each = self.log10[node, data[at]].astype(np.float64)
-        return np.add.reduceat(each, np.searchsorted(at, starts)) if len(texts) else each
+        last = np.flatnonzero(np.isin(data[at], (ord(" "), END)))
+        tokens = np.add.reduceat(each, np.append(0, last[:-1] + 1)) if len(texts) else each
+        ends = data[at[last]] == END
+        return tokens[~ends], tokens[ends]
+
+
+def _mean_log10(tree: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """``log10`` of the mean of ``10 ** tree`` and ``share``."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(tree * np.log(10), np.log(share)) / np.log(10) - np.log10(2)
 
 
 _trees: dict[str, SuffixTree] = {}
@@ -198,7 +208,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (sum of ``log10`` word frequencies with
     one added to each count) and ``score`` (``log10`` probability by the
-    suffix tree).  NULL text counts as empty; without training texts all
+    suffix tree and the words' shares).  NULL text counts as empty; without training texts all
     bytes are equally likely.  Other columns are not returned.
     """
     texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"),
@@ -225,6 +235,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     common = words.filter(F.col("count") >= F.lit(float(least))).toArrow().to_pandas().sort_values("key")
     common = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["count"].to_numpy()))
     model = str(id(tree)) + str(symbols_seen)
+    end_share = ends / max(train_tokens, 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model not in _trees:
@@ -243,26 +254,37 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 known = np.concatenate([[0], np.cumsum(hit)])
                 gained = np.concatenate([[0.0], np.cumsum(np.where(
                     hit, logs[at], 0.0) if len(keys) else np.zeros(len(hashes)))])
+                chances, end_chances = _trees[model].score(values)
+                shares = np.where(hit, seen[at], 0) / train_tokens if len(keys) else np.zeros(len(hashes))
+                scores = np.concatenate([[0.0], np.cumsum(_mean_log10(chances, shares))])
+                rare = bounds - known[bounds]
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), part.column("held_out"), pa.array(np.diff(bounds) + 1),
                     pa.array(np.diff(known[bounds])), pa.array(np.diff(gained[bounds])),
-                    pa.LargeListArray.from_arrays(bounds - known[bounds], hashes[~hit]).cast(
-                        pa.list_(pa.int64())), pa.array(_trees[model].score(values))],
-                    ["id", "held_out", "n_tokens", "known", "logs", "rare", "score"])
+                    pa.LargeListArray.from_arrays(rare, hashes[~hit]).cast(pa.list_(pa.int64())),
+                    pa.LargeListArray.from_arrays(rare, chances[~hit]).cast(pa.list_(pa.float64())),
+                    pa.array(np.diff(scores[bounds]) + _mean_log10(end_chances, end_share))],
+                    ["id", "held_out", "n_tokens", "known", "logs", "key", "chance", "score"])
 
     id_type = texts.schema["id"].dataType.simpleString()
     scored = cut_lineage(texts.mapInArrow(
         score, f"id {id_type}, held_out boolean, n_tokens long, known long, logs double, "
-        "rare array<long>, score double").withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
-        F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_logs"))
+        "key array<long>, chance array<double>, score double").withColumn(
+        "row", F.monotonically_increasing_id()))
+    # A rare word was scored as if unseen; its share lifts the score by this.
+    ahead = F.log10(F.col("count") / F.lit(float(max(train_tokens, 1)))) - F.col("chance")
+    lift = F.greatest(ahead, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(ahead)))
+    rare = scored.select("row", F.inline(F.arrays_zip("key", "chance"))).join(words, "key").groupBy(
+        "row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_logs"),
+                   F.sum(lift).alias("lift"))
     end_log = float(np.log10(ends + 1))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + end_log
-         - F.col("n_tokens") * scale).alias("base_score"), "score")
+         - F.col("n_tokens") * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("lift", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
