@@ -166,13 +166,13 @@ def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
         F.concat(F.lit("unparseable date text: "), text))).otherwise(parsed)
 
 
-def silver_rows(fields: DataFrame) -> DataFrame:
+def silver_rows(fields: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed SILVER rows from normalised fields; rows without cooker drop out.
 
     ``data_ref`` comes from the file's ``data_ref`` column when it has one
     (even where that field is empty), else from ``data``.  Missing columns
     are NULL; ``nan`` parses as NaN.  Unparseable date text fails, also on
-    rows that would drop out.
+    rows that would drop out.  ``keep`` names extra columns to carry.
     """
     date_text = F.when(F.col("date_column") == "data_ref", field("data_ref")
                        ).otherwise(field("data"))
@@ -194,12 +194,12 @@ def silver_rows(fields: DataFrame) -> DataFrame:
         field("condensado").cast("double").alias("condensado"),
         field("id_raw").cast("long").alias("id_raw"),
         parse_date(date_text).alias("data_ref"),
-        "source_file",
+        "source_file", *(keep or []),
     )
     return (typed.withColumn("ano", F.year("data_ref"))
             .withColumn("mes", F.month("data_ref"))
             .withColumn("dia", F.dayofmonth("data_ref"))
-            .select(*SILVER_COLUMNS))
+            .select(*SILVER_COLUMNS, *(keep or [])))
 
 
 def dropped_lines(fields: DataFrame) -> DataFrame:
