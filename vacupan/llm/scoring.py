@@ -34,6 +34,8 @@ MIN_SHARE = 1e-5
 END = ord("\n")
 # Most frequent words whose counts every task gets; others are joined.
 COMMON_WORDS = 1_000_000
+# Texts handled at once: few enough for their arrays to stay in the cache.
+SLICE = 125
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BLANK = np.isin(np.arange(256), list(BLANKS.encode()))
 _GRAMS, _WORDS = 0, 1
@@ -88,17 +90,23 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     The key of a context holds its next byte lowest and the byte just before
     that highest, so shorter contexts are the higher parts of longer ones.
     """
+    def contexts(part: list[str]) -> np.ndarray:
+        data, starts = symbols(part)
+        at = _places(data, starts)
+        keys = data[at].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            keys |= data[at - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+        return keys
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, tuple[list, list]] = {_GRAMS: ([], []), _WORDS: ([], [])}
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000).column("text").to_pylist()
-                data, starts = symbols(part)
-                at = _places(data, starts)
-                keys = data[at].astype(np.int64)
-                for back in range(1, DEPTH + 1):
-                    keys |= data[at - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
-                for kind, seen in ((_GRAMS, keys), (_WORDS, word_hashes(part)[0].view(np.int64))):
+                slices = [part[at:at + SLICE] for at in range(0, len(part), SLICE)]
+                for kind, seen in ((_GRAMS, [contexts(own) for own in slices]),
+                                   (_WORDS, [word_hashes(own)[0].view(np.int64) for own in slices])):
+                    seen = np.concatenate(seen)
                     for kept, new in zip(found[kind], np.unique(seen, return_counts=True)):
                         kept.append(new)
                     if len(found[kind][0]) > 4:
@@ -173,22 +181,31 @@ class SuffixTree:
             above_at = np.zeros(len(names[d]), np.int64)
             above_at[kept] = np.arange(len(kept))
             chance, first_above, first = new, first, first + len(kept)
+            if d == 1:
+                self.second = first
+        # Where the last two bytes lead: most contexts get that far.
+        one = self.child[0]
+        two = np.where(one[:, None] > 0, self.child[one], 0)
+        self.pairs = np.where(two > 0, two, one[:, None]).ravel()
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``log10`` of the probability of each word, and of each text's end,
         after all that stands before it."""
         data, starts = symbols(texts)
         at = _places(data, starts)
-        node = np.zeros(len(at), np.int32)
-        open_at = np.arange(len(at))
-        for back in range(1, DEPTH + 1):
-            below = self.child[node[open_at], data[at[open_at] - back]]
-            open_at, below = open_at[below > 0], below[below > 0]
-            node[open_at] = below
-        each = self.log10[node, data[at]].astype(np.float64)
-        last = np.flatnonzero(np.isin(data[at], (ord(" "), END)))
+        node = self.pairs.take(data[at - 1].astype(np.int32) << 8 | data[at - 2])
+        open_at = np.flatnonzero(node >= self.second)
+        deepest, place = node[open_at], at[open_at]
+        for back in range(3, DEPTH + 1):
+            below = self.child.ravel().take((deepest << 8) + data[place - back])
+            found = np.flatnonzero(below)
+            open_at, deepest, place = open_at[found], below[found], place[found]
+            node[open_at] = deepest
+        symbol = data[at]
+        each = self.log10.ravel().take((node << 8) + symbol).astype(np.float64)
+        last = np.flatnonzero((symbol == ord(" ")) | (symbol == END))
         tokens = np.add.reduceat(each, np.append(0, last[:-1] + 1)) if len(texts) else each
-        ends = data[at[last]] == END
+        ends = symbol[last] == END
         return tokens[~ends], tokens[ends]
 
 
@@ -244,8 +261,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         keys, seen = common.value
         logs = np.log10(seen + 1.0)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
                 values = part.column("text").to_pylist()
                 hashes, bounds = word_hashes(values)
                 hashes = hashes.view(np.int64)
