@@ -6,21 +6,47 @@ shared checkpoint folder.  All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacupan.llm import exact_dedup, mixing, near_dedup, pieces, quality
-from vacupan.operators.joins import checked_broadcast
+from vacupan.llm.text import cut_lineage
+from vacupan.operators.joins import checked_broadcast, join_on_keys
 from vacupan.session import scratch_path
 from vacupan.sources.tables import read_table
 
 
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a number of its own for each row.
+
+    The number stands for the row's place in its Parquet file, so it is the
+    same whenever the row is read.  Rows that don't come straight from
+    Parquet files are stored first.
+    """
+    try:
+        direct = docs._jdf.queryExecution().analyzed().children().isEmpty()
+        place = docs.select("*", docs.metadataColumn("_metadata").alias("__at")).select(
+            *docs.columns, F.col("__at.file_path").alias("__file"), F.col("__at.row_index").alias("__row"))
+    except AnalysisException:
+        direct = False
+    if not direct:
+        path = scratch_path(spark, "rows")
+        docs.write.parquet(path)
+        return keyed(spark, spark.read.schema(docs.schema).parquet(path))
+    names = sorted(row[0] for row in place.select("__file").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(names)), "__number long, __file string")
+    found = place.join(checked_broadcast(files), "__file")
+    return found.select(*docs.columns, F.shiftleft("__number", 40).bitwiseOR(F.col("__row")).alias("__row"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without boilerplate lines."""
-    report = quality.quality_report(docs)
+    rows = keyed(spark, docs)
+    report = quality.quality_report(rows, id_col="__row")
     changes = report.filter(~F.col("kept") | (F.size("removed_lines") > 0)).select(
-        "doc_id", "kept", "removed_lines").dropDuplicates(["doc_id"])
-    found = docs.join(checked_broadcast(changes), "doc_id", "left")
+        "__row", "kept", "removed_lines")
+    found = rows.join(checked_broadcast(changes), "__row", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains(
         "removed_lines", place)), "\n")
     text = F.when(F.size("removed_lines") > 0, left).otherwise(F.col("text"))
@@ -31,24 +57,33 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(checked_broadcast(dropped), "doc_id", "left_anti")
+    """One document of each group of equal texts, that with the largest id."""
+    rows = keyed(spark, docs)
+    named = rows.select(F.struct("doc_id", "__row").alias("key"), "text")
+    dropped = exact_dedup.exact_duplicates(named, id_col="key").filter(~F.col("kept")).select("key.__row")
+    return rows.join(checked_broadcast(dropped), "__row", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near duplicates."""
-    found = near_dedup.near_duplicates(docs)
-    dropped = found.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(checked_broadcast(dropped), "doc_id", "left_anti")
+    """One document of each component of near duplicates, that with the smallest id."""
+    rows = keyed(spark, docs)
+    found = near_dedup.near_duplicates(rows, id_col="__row").select("__row", "component_id")
+    found = cut_lineage(found.join(rows.select("__row", "doc_id"), "__row"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = found.groupBy("component_id").agg(
+        F.min(order)["__row"].alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    dropped = found.join(checked_broadcast(first), "component_id").filter(
+        F.col("first") != F.col("__row")).select("__row")
+    return rows.join(checked_broadcast(dropped), "__row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The weighted mix; a document taken twice is there twice."""
-    copies = mixing.mix_sources(docs, [5, 2, 1], budget=1.5).select("doc_id", "copies")
-    changed = copies.filter("copies <> 1").dropDuplicates(["doc_id"])
+    # Rows of one source with the same id are taken alike.
+    copies = mixing.mix_sources(docs, [5, 2, 1], budget=1.5).select("doc_id", "source", "copies")
+    changed = copies.filter("copies <> 1").distinct()
     times = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
-    found = docs.join(checked_broadcast(changed), "doc_id", "left").filter(
+    found = join_on_keys(docs, changed, ["doc_id", "source"], "left", null_safe=True).filter(
         F.coalesce("copies", F.lit(1)) > 0)
     return found.select(*docs.columns, times.alias("__time")).drop("__time")
 
