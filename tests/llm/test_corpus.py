@@ -159,6 +159,24 @@ def test_large_group_in_blocks_finds_the_same_links(docs, monkeypatch):
     assert {i: r.component_id for i, r in _by_id(near_dedup.near_duplicates(docs)).items()} == whole
 
 
+def test_a_task_gets_two_blocks_of_a_large_group(spark, tmp_path, monkeypatch):
+    text = " ".join(f"w{k}" for k in range(100))
+    rows = [(i, f"{text} end{i}") for i in range(60)]
+    compare, folder = near_dedup.may_link, str(tmp_path)
+
+    def watched(part):
+        with open(f"{folder}/{part['group'][0]}-{part['block'][0]}-{part['id'].sum()}", "w") as file:
+            file.write(str(part["size"].sum()))
+        return compare(part)
+
+    monkeypatch.setattr(near_dedup, "may_link", watched)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    got = _by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    held = [int(path.read_text()) for path in tmp_path.iterdir()]
+    assert {r.component_id for r in got.values()} == {0}
+    assert held and max(held) < 4000 < 60 * 97
+
+
 def test_token_counts_equal_the_library(docs, texts, tokenizer_dir):
     from tokenizers import Tokenizer
     definition = _definition(tokenizer_dir, "word_bpe_49k.json")

@@ -32,7 +32,8 @@ SIMILAR_PERCENT = 80
 # only shapes the order: any order finds the same links.
 ORDER_SAMPLE = 16
 FREQUENT_MAX = 1_000_000
-# Shingles of a group that one task holds; larger groups are cut into blocks.
+# Shingles in a block of texts.  Larger groups are cut into blocks, and a task
+# compares two of them.
 BLOCK_SHINGLES = 8_000_000
 
 
@@ -129,11 +130,11 @@ def _folded(bits: np.ndarray, width: int) -> np.ndarray:
 
 
 def may_link(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows of a group whose bitmaps allow a link with a member, or, for
-    members, with any other row."""
+    """Rows that ask and whose bitmaps allow a link with a member, and the
+    members that they may link with."""
     rows = rows.reset_index(drop=True)
     ids, sizes = rows["id"].to_numpy(), rows["size"].to_numpy()
-    member = rows["member"].to_numpy(bool)
+    member, asks = rows["member"].to_numpy(bool), rows["asks"].to_numpy(bool)
     width = rows["bits"].map(len).to_numpy() * 8
     bits = {w: np.unpackbits(np.frombuffer(b"".join(rows["bits"][width == w]), np.uint8)).reshape(-1, w)
             for w in np.unique(width)}
@@ -145,23 +146,24 @@ def may_link(rows: pd.DataFrame) -> pd.DataFrame:
                 continue
             there = np.flatnonzero((width == other) & member)
             known = _folded(bits[other][member[width == other]], min(w, other))
-            for at, query in zip(np.flatnonzero(width == w), _folded(asking, min(w, other))):
+            queries = _folded(asking[asks[width == w]], min(w, other))
+            for at, query in zip(np.flatnonzero((width == w) & asks), queries):
                 apart = np.bitwise_count(known ^ query).sum(axis=1)
                 near = (apart * (100 + SIMILAR_PERCENT)
                         <= (sizes[there] + sizes[at]) * (100 - SIMILAR_PERCENT)) & (ids[there] != ids[at])
                 found[there[near]] = True
                 found[at] |= near.any()
-    return rows.loc[found, ["id", "group", "block", "leads", "member"]]
+    return rows.loc[found, ["id", "group", "block", "against", "leads", "member", "asks"]]
 
 
 def open_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links (a, b) among the members of a group and from other texts to them.
+    """Links (a, b) from the rows that ask to the members among ``rows``.
 
     Members that are linked with the first one are connected already, so
     one link to any of them is enough for each other text.
     """
     rows = rows.sort_values(["member", "leads", "id"], ascending=[False, False, True])
-    ids = rows["id"].to_numpy()
+    ids, asks = rows["id"].to_numpy(), rows["asks"].to_numpy(bool)
     sets = [np.frombuffer(data, np.uint64) for data in rows["shingles"]]
     members = int(rows["member"].sum())
     sizes = np.array([len(s) for s in sets])
@@ -172,7 +174,7 @@ def open_group(rows: pd.DataFrame) -> pd.DataFrame:
     core = np.zeros(members, bool)
     links = []
     for at, query in enumerate(sets):
-        if at < members and core[at]:
+        if at and not asks[at] or at < members and core[at]:
             continue
         known = union[np.minimum(np.searchsorted(union, query), len(union) - 1)] == query
         if known.sum() < _needed(len(query)):
@@ -215,21 +217,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = cut_lineage(uses.join(leaders, "shingle").groupBy("id").agg(
         F.min("best")["leader"].alias("group"), F.first("size").alias("size")))
     spans = groups.groupBy("group").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"),
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.min("size").alias("least"), F.max("size").alias("most"))
     there = uses.join(groups.select("id", "group"), "id").select("shingle", "group").distinct()
     visits = uses.join(there, "shingle").select("id", "size", "group").distinct()
     visits = visits.join(spans, "group").filter(
         (F.col("size") * 100 >= F.col("least") * SIMILAR_PERCENT)
         & (F.col("most") * 100 >= F.col("size") * SIMILAR_PERCENT))
-    # A member is stored in one block of its group and visits the others.
-    visits = visits.join(groups.select("id", F.col("group").alias("own")), "id").select(
-        "id", "group", (F.col("own") == F.col("group")).alias("inside"),
-        (F.col("id") == F.col("group")).alias("leads"),
-        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("home"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    visits = visits.withColumn("member", F.col("inside") & (F.col("home") == F.col("block")))
-    visits = cut_lineage(visits)
+    visits = cut_lineage(visits.join(groups.select("id", F.col("group").alias("own")), "id").select(
+        "id", "size", "group", (F.col("own") == F.col("group")).alias("inside"),
+        (F.col("id") == F.col("group")).alias("leads")))
+    # Groups of one text that nothing else visits need no look.
+    inner, total = F.sum(F.when(F.col("inside"), F.col("size")).otherwise(0)), F.sum("size")
+    blocks = visits.groupBy("group").agg(
+        F.ceil(inner / BLOCK_SHINGLES).cast("int").alias("inner"),
+        F.when(total <= BLOCK_SHINGLES, 0).otherwise(
+            F.ceil((total - inner) / BLOCK_SHINGLES)).cast("int").alias("outer"),
+        F.count("*").alias("texts")).filter("texts > 1")
+    # Each text is in one block: members in the first ones, others in those that
+    # follow, or with the members if all fit.  Each block of members meets itself
+    # and every later block; in a pair the texts of the later block ask.
+    spread = F.xxhash64("id")
+    visits = visits.join(blocks, "group").withColumn("home", F.when(
+        F.col("inside"), F.pmod(spread, F.col("inner"))).when(F.col("outer") == 0, 0).otherwise(
+        F.col("inner") + F.pmod(spread, F.greatest("outer", F.lit(1)))).cast("int"))
+    last = F.col("inner") + F.when(F.col("inside"), F.col("outer")).otherwise(0) - 1
+    visits = visits.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        "id", "group", "leads", F.least("home", "other").alias("block"),
+        F.greatest("home", "other").alias("against"),
+        (F.col("inside") & (F.col("home") <= F.col("other"))).alias("member"),
+        (F.col("other") <= F.col("home")).alias("asks"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,16 +255,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [s.tobytes() for s in shingle_sets(part.column("text").to_pylist())],
                     pa.binary())], ["id", "shingles"])
 
-    # Groups of one text that nothing else visits need no look.
-    alone = visits.groupBy("group").agg(F.count_distinct("id").alias("texts")).filter("texts > 1")
-    visits = visits.join(alone.select("group"), "group", "left_semi")
-    visits = cut_lineage(visits.select("id", "group", "block", "leads", "member").join(
-        one.select("id", "size", "bits"), "id").groupBy("group", "block").applyInPandas(
-        may_link, "id long, group long, block int, leads boolean, member boolean"))
+    visits = cut_lineage(visits.join(one.select("id", "size", "bits"), "id").groupBy(
+        "group", "block", "against").applyInPandas(
+        may_link, "id long, group long, block int, against int, leads boolean, member boolean, asks boolean"))
     wanted = checked_broadcast(visits.select("id").distinct())
     opened = texts.join(wanted, "id", "left_semi").mapInArrow(sets_of, "id long, shingles binary")
     links = visits.join(opened, "id").groupBy(
-        "group", "block").applyInPandas(open_group, "a long, b long")
+        "group", "block", "against").applyInPandas(open_group, "a long, b long")
     found = components(links)
     named = sets.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         F.col("sign").alias("of"), F.coalesce("label", "set_id").alias("component"))
