@@ -105,6 +105,20 @@ def test_frequent_line_is_removed_and_depleted_texts_go(spark):
     assert got[100].removed_lines == [] and got[100].kept
 
 
+def test_different_documents_of_equal_length_count_each(spark):
+    def prose(name, count):
+        return " ".join(f"{name}x{k}" for k in range(count))
+    notice, story = prose("notice", 90), prose("story", 100)
+    rows = [(i, f"{prose(f'a{i}', 60)}\nShare this page", "one") for i in range(40)]
+    rows += [(100 + i, f"{notice}\n{prose(f'b{i}', 8)}", "two") for i in range(40)]
+    # Near copies of one page: its own lines stay.
+    rows += [(1000 + i, f"{story}\nits own last line\n{prose('more', 50)} changed{i}", "three") for i in range(300)]
+    got = _by_id(quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i].removed_lines == [1] and got[i].kept for i in range(40))
+    assert all(got[100 + i].removed_lines == [0] and not got[100 + i].kept for i in range(40))
+    assert all(got[1000 + i].removed_lines == [] and got[1000 + i].kept for i in range(300))
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     got = _by_id(sharding.size_shards(docs, 3))
     for i, text in texts.items():

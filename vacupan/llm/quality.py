@@ -3,13 +3,16 @@
 Lines are compared by the hash of their trimmed, lower-case form.  A line
 that many different documents of one host carry is boilerplate and is removed;
 a document that is left with too little is rejected.  Copies and near copies
-of a page have nearly the same length, so documents of one host whose word
-counts fall into the same class count as one: a page copied often doesn't
-turn its own text into boilerplate.
+count as one document, so a page copied often doesn't turn its own text into
+boilerplate.  They are known by what stands outside the line: of all windows
+of three words there, those with the least hash in two different orders.
+Near copies nearly always have one of the two in common.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,8 @@ SYMBOL = "[#*$%&|<>]"
 WINDOW = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Word counts in one class of this width count as one document of a host.
-LENGTH_CLASS = 16
+# Each turns the windows' hashes into another order.
+ORDERS = (0, 0x5555555555555555)
 # Different documents of a host that may carry a line before it is removed.
 LINE_LIMIT = 20
 # A document is depleted if less than this share of its characters remains.
@@ -33,9 +36,41 @@ def _div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
+def _least_window(order: int) -> Column:
+    """``value``, the least of ``windows`` in this order; ``line``, the place of
+    the line that it lies in (-1 if in several); ``rest``, the least window
+    that doesn't lie in that line.  Uses ``line_words``, the words per line."""
+    def least(windows: Column) -> Column:
+        return F.coalesce(F.array_min(F.transform(
+            windows, lambda window: window.bitwiseXOR(F.lit(order)))), F.lit(0).cast("long"))
+
+    windows = F.col("windows")
+    value = least(windows)
+    at = F.array_position(windows, value.bitwiseXOR(F.lit(order))).cast("int") - 1
+    start = F.struct(at.alias("window"), *[F.lit(v).alias(name) for name, v in (
+        ("words", 0), ("place", 0), ("line", -1), ("first", 0), ("end", 0))])
+
+    def step(state: Column, count: Column) -> Column:
+        end = state["words"] + count
+        here = (state["window"] >= state["words"]) & (state["window"] + WINDOW <= end)
+        return F.struct(
+            state["window"].alias("window"), end.alias("words"), (state["place"] + 1).alias("place"),
+            F.when(here, state["place"]).otherwise(state["line"]).alias("line"),
+            F.when(here, state["words"]).otherwise(state["first"]).alias("first"),
+            F.when(here, end).otherwise(state["end"]).alias("end"))
+
+    def finish(state: Column) -> Column:
+        after = F.greatest(state["end"] - WINDOW + 2, F.lit(1))
+        rest = F.when(state["line"] >= 0, least(F.concat(
+            F.slice(windows, F.lit(1), state["first"]), F.slice(windows, after, F.size(windows)))))
+        return F.struct(value.alias("value"), state["line"].alias("line"), rest.alias("rest"))
+    return F.aggregate("line_words", start, step, finish)
+
+
 def with_text_statistics(docs: DataFrame, text_col: str) -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words`` and ``lines`` (hash and characters of each line).
+    ``n_repeat_words``, ``lines`` (hash and characters of each line) and
+    ``least`` (a window for each of ``ORDERS``, see :func:`_least_window`).
 
     A repeated word lies in a window of three words that occurs twice or
     more in the text.  Where two windows have the same hash, each hash gets
@@ -82,8 +117,10 @@ def with_text_statistics(docs: DataFrame, text_col: str) -> DataFrame:
             .withColumn("lines", F.transform("all_lines", lambda line: F.struct(
                 F.xxhash64(F.lower(F.btrim(line, blanks))).alias("hash"),
                 F.length(F.btrim(line, blanks)).alias("chars"))))
+            .withColumn("line_words", F.transform("all_lines", lambda line: F.size(words(line))))
+            .withColumn("least", F.array(*[_least_window(order) for order in ORDERS]))
             .drop("parts", "count", "hashes", "windows", "places", "found", "all_lines",
-                  "full_lines"))
+                  "full_lines", "line_words"))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -102,16 +139,28 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.col(text_col).alias("text"))
     rows = cut_lineage(with_text_statistics(rows, "text").drop("text")
                        .withColumn("row", F.monotonically_increasing_id()))
-    placed = rows.select("row", "host", "n_words", F.posexplode("lines").alias("place", "line"))
+    placed = rows.select("row", "host", "least", F.posexplode("lines").alias("place", "line"))
     placed = placed.select("row", "host", "place", F.col("line.hash").alias("hash"),
-                           F.col("line.chars").alias("chars"), F.floor(
-                               F.col("n_words") / LENGTH_CLASS).alias("length")).filter("chars > 0")
-    frequent = (placed.groupBy("host", "hash", "length").agg(F.lit(1).alias("one"))
-                .groupBy("host", "hash").agg(F.count("*").alias("documents"))
-                .filter(F.col("documents") > line_limit)
-                .select(F.col("host").alias("line_host"), F.col("hash").alias("line_hash")))
-    removed = placed.join(checked_broadcast(cut_lineage(frequent)), (
-        F.col("hash") == F.col("line_hash")) & F.col("host").eqNullSafe(F.col("line_host")))
+                           F.col("line.chars").alias("chars"), *[F.when(
+                               F.col("least")[i]["line"] == F.col("place"), F.col("least")[i]["rest"]).otherwise(
+                               F.col("least")[i]["value"]).alias(f"outside_{i}")
+                               for i in range(len(ORDERS))]).filter("chars > 0")
+
+    def of_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+        lines = lines.select(F.col("host").alias("line_host"), F.col("hash").alias("line_hash"))
+        return rows.join(checked_broadcast(cut_lineage(lines)), (F.col("hash") == F.col("line_hash"))
+                         & F.col("host").eqNullSafe(F.col("line_host"))).drop("line_host", "line_hash")
+
+    often = placed.groupBy("host", "hash").agg(F.count("*").alias("rows")).filter(F.col("rows") > line_limit)
+    carried = cut_lineage(of_lines(placed, often))
+    # A document counts if it is the first with its window in every order.
+    firsts = [carried.groupBy("host", "hash", f"outside_{i}").agg(F.min("row").alias("row")).select(
+        "host", "hash", "row", F.lit(i).alias("order")) for i in range(len(ORDERS))]
+    documents = reduce(DataFrame.union, firsts).distinct().groupBy("host", "hash", "row").agg(
+        F.count("*").alias("orders")).filter(F.col("orders") == len(ORDERS))
+    frequent = documents.groupBy("host", "hash").agg(F.count("*").alias("documents")).filter(
+        F.col("documents") > line_limit)
+    removed = of_lines(carried, frequent)
     removed = removed.groupBy("row").agg(
         F.sort_array(F.collect_list("place")).alias("removed_lines"),
         F.sum("chars").alias("removed_chars"))
