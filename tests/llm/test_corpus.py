@@ -267,6 +267,16 @@ def test_personal_data_and_a_disclosing_name(spark):
     assert (got[90].n_ip, got[90].n_phone, got[91].spans) == (1, 1, "")
 
 
+def test_copies_do_not_hide_a_disclosing_name(spark):
+    # Made up for the test: no such person or address exists.
+    rows = [(i, f"{'pad ' * i}note{i} ask Zorblatt at zed@made-up.example now{i}") for i in range(4)]
+    rows += [(100 + i, rows[0][1]) for i in range(200)]
+    rows += [(1000 + i, f"plain text number {'x' * i}") for i in range(200)]
+    got = _by_id(personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), with_text=True))
+    assert all("Zorblatt" not in got[i].clean_text for i in (*range(4), *range(100, 300)))
+
+
 def test_empty_table_gives_no_rows(spark, docs, tokenizer_dir, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     words, ids = (_definition(tokenizer_dir, f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))

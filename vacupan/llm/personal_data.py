@@ -7,7 +7,7 @@ information of both, as a share of the entity's own information content.
 Words above the threshold are removed or generalised as well.
 
 Evidence is taken from the words around each entity.  Equal surroundings
-count once, so copies of a text prove nothing.
+count once, and so do equal texts, so copies neither prove nor hide anything.
 """
 
 from __future__ import annotations
@@ -102,9 +102,10 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
         F.regexp_replace(w, r"^\W+|\W+$", "")))))
     if terms.isEmpty():
         return texts.sparkSession.createDataFrame([], f"id {texts.schema['id'].dataType.simpleString()}, term string, share double")
-    uses = cut_lineage(texts.select("id", word.alias("term")).join(checked_broadcast(terms), "term"))
-    total = float(texts.count())
-    counts = uses.groupBy("term").agg(F.count("*").alias("texts"))
+    content = F.xxhash64("text").alias("content")
+    uses = cut_lineage(texts.select("id", content, word.alias("term")).join(checked_broadcast(terms), "term"))
+    total = float(texts.select(content).distinct().count())
+    counts = uses.select("term", "content").distinct().groupBy("term").agg(F.count("*").alias("texts"))
     informs = F.log(F.col("together") * total / F.col("passages") / F.greatest("texts", "together"))
     shares = pairs.join(counts, "term").withColumn(
         "share", informs / F.log(F.lit(total + 1) / F.col("passages")))
