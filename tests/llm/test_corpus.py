@@ -277,6 +277,17 @@ def test_copies_do_not_hide_a_disclosing_name(spark):
     assert all("Zorblatt" not in got[i].clean_text for i in (*range(4), *range(100, 300)))
 
 
+@pytest.mark.parametrize("name, written", [
+    ("Зорблат", "Зорблат"), ("José", "José"), ("Zorblatt", "Zorblatt's"), ("Ann", "Ann"), ("李雷", "李雷")])
+def test_names_in_any_script_and_length(spark, name, written):
+    # Made up for the test: no such person or address exists.
+    rows = [(i, f"{'pad ' * i}note{i} ask {written} at zed@made-up.example now{i}") for i in range(4)]
+    rows += [(i, f"plain text number {'x' * i}") for i in range(10, 60)]
+    got = _by_id(personal_data.find_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), with_text=True))
+    assert all(name not in got[i].clean_text for i in range(4))
+
+
 def test_empty_table_gives_no_rows(spark, docs, tokenizer_dir, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     words, ids = (_definition(tokenizer_dir, f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))

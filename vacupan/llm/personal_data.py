@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacupan.llm.text import cut_lineage, filled, words
+from vacupan.llm.text import cut_lineage, filled
 from vacupan.operators.joins import checked_broadcast
 from vacupan.sources.tables import read_table
 
@@ -37,7 +37,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NAME = re.compile(r"\w{4,}")
+_NAME = re.compile(r"\w+")
+# What stands between words in Spark's expressions, where \w is ASCII only.
+_BETWEEN = r"[^\p{L}\p{N}_]+"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -98,8 +100,7 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     alone = pairs.filter("term = ''").select("entity", F.col("together").alias("passages"))
     pairs = pairs.filter("term <> ''").join(alone, "entity")
     terms = cut_lineage(pairs.select("term").distinct())
-    word = F.explode(F.array_distinct(F.transform(words(F.col("text")), lambda w: F.lower(
-        F.regexp_replace(w, r"^\W+|\W+$", "")))))
+    word = F.explode(F.array_distinct(F.transform(F.split("text", _BETWEEN), F.lower)))
     if terms.isEmpty():
         return texts.sparkSession.createDataFrame([], f"id {texts.schema['id'].dataType.simpleString()}, term string, share double")
     content = F.xxhash64("text").alias("content")
