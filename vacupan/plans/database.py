@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vacupan.operators.curate import GLOBAL, curate
-from vacupan.operators.incremental import batch_cutoff, pending_rows
+from vacupan.operators.incremental import after_mark, batch_range, pending_rows
 from vacupan.operators.kpis import (
     group_chunks, impacted_groups, shift_kpis, without_groups,
 )
-from vacupan.schemas import KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns
+from vacupan.schemas import (
+    CURATED_SCHEMA, KPI_COLUMNS, KPI_KEY, KPI_SCHEMA, require_columns,
+)
+from vacupan.sources.control import claim_numbers, last_number
 from vacupan.sources.tables import (
-    append_curated, overwrite_dates, overwrite_table, read_curated, read_kpis,
-    read_mark, read_or_empty, staged, write_mark,
+    append_curated, highest_stored, overwrite_dates, overwrite_table,
+    read_curated, read_kpis, read_mark, read_or_empty, staged, write_mark,
 )
 
 DEFAULT_BATCH_SIZE = 120_000
@@ -52,11 +55,23 @@ class RefreshResult:
     chunks: list[int] = field(default_factory=list)
 
 
-def curated_marks(target: DataFrame) -> tuple[int, int]:
-    """(highest id_raw, highest id) of a CURATED table, 0 when empty."""
-    row = target.agg(F.coalesce(F.max("id_raw"), F.lit(0)).alias("m"),
-                     F.coalesce(F.max("id"), F.lit(0)).alias("b")).first()
-    return int(row["m"]), int(row["b"])
+# The numbers that new CURATED rows get as ids are claimed under this name.
+CURATED_IDS = "ids"
+
+
+def curated_mark(spark: SparkSession, target_path: str) -> int:
+    """Highest id_raw in a CURATED table, 0 when empty."""
+    return highest_stored(spark, target_path, CURATED_SCHEMA, ["id_raw"])[0]
+
+
+def _highest_id(spark: SparkSession, target_path: str) -> int:
+    return highest_stored(spark, target_path, CURATED_SCHEMA, ["id"])[0]
+
+
+def claim_curated_ids(spark: SparkSession, target_path: str, count: int) -> int:
+    """Claim ``count`` ids for new CURATED rows; the id before the first."""
+    return claim_numbers(spark, target_path, CURATED_IDS, count,
+                         lambda: _highest_id(spark, target_path))
 
 
 def kpi_mark(target: DataFrame) -> int:
@@ -76,8 +91,9 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     unless ``mark`` is given) that the target does not hold.  ``mark=0``
     reconciles: every RAW row the target lacks is loaded, including ids
     committed out of order.  ``batch_size=None`` takes all pending rows.
-    New rows get target ids above every existing one.  With nothing
-    pending nothing is written.
+    New rows get ids from a range that no other load, stream or earlier run
+    has used (see :mod:`vacupan.sources.control`).  With nothing pending
+    nothing is written.
 
     The mark is stored beside the target after each append and read back
     by the next run; a target without a stored mark is adopted with its
@@ -87,42 +103,35 @@ def load_curated(spark: SparkSession, raw: DataFrame, target_path: str,
     raw = require_columns(raw, "raw_readings")
     target = require_columns(read_curated(spark, target_path),
                              "curated_readings")
-    highest, base = curated_marks(target)
     stored = read_mark(spark, target_path, LOAD_MARK)
     adopted = stored is None
     if adopted:
-        stored = highest
+        stored = curated_mark(spark, target_path)
     if mark is None:
         mark = stored
     pending = pending_rows(raw, target, mark)
     if batch_size is None:
-        if pending.isEmpty():
-            return LoadResult(0, mark, base)
+        # All pending rows lie within the ids above the mark.
+        low, high = (None, None) if pending.isEmpty() else after_mark(
+            raw, "id", mark).agg(F.min("id"), F.max("id")).first()
         batch = pending
     else:
-        cutoff = batch_cutoff(pending, batch_size)
-        if cutoff is None:
-            return LoadResult(0, mark, base)
-        batch = pending.filter(F.col("id") <= F.lit(cutoff))
-    # New target ids: base + (id - floor) with every loaded id above floor,
-    # so they are distinct and above all existing target ids.
-    floor = mark
-    if mark <= 0:
-        low = raw.agg(F.min("id")).first()[0]
-        floor = min(mark, (low if low is not None else 1) - 1)
-    new_id = F.lit(base) + (F.col("id") - F.lit(floor))
+        low, high = batch_range(pending, batch_size)
+        batch = pending.filter(F.col("id") <= F.lit(high))
+    if high is None:
+        return LoadResult(0, mark, last_number(
+            spark, target_path, CURATED_IDS, lambda: _highest_id(spark, target_path)))
+    base = claim_curated_ids(spark, target_path, high - low + 1)
     observed = Observation("load_curated")
-    rows = curate(batch, numbering=numbering, new_id=new_id).observe(
-        observed, F.count(F.lit(1)).alias("rows"),
-        F.max("id_raw").alias("top"))
+    rows = curate(batch, numbering=numbering,
+                  new_id=F.col("id") + F.lit(base - low + 1)).observe(
+        observed, F.count(F.lit(1)).alias("rows"))
     if adopted:
         # Record the adopted mark before the first write to the target.
         write_mark(spark, target_path, LOAD_MARK, stored)
     append_curated(rows, target_path)
-    metrics = observed.get
-    top = metrics["top"] if metrics["top"] is not None else mark
-    write_mark(spark, target_path, LOAD_MARK, max(mark, stored, int(top)))
-    return LoadResult(int(metrics["rows"]), mark, base)
+    write_mark(spark, target_path, LOAD_MARK, max(mark, stored, high))
+    return LoadResult(int(observed.get["rows"]), mark, base)
 
 
 def drain_raw_to_curated(spark: SparkSession, raw: DataFrame, target_path: str,

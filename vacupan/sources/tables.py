@@ -14,13 +14,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from vacupan.schemas import (
     CURATED_COLUMNS, CURATED_SCHEMA, KPI_COLUMNS, KPI_SCHEMA, RAW_COLUMNS,
     RAW_SCHEMA,
 )
 from vacupan.session import scratch_path
+from vacupan.sources.control import read_state, replace_state
+from vacupan.sources.files import delete_folder, path_exists
 
 LOAD_BATCH = "load_batch"
 
@@ -32,24 +33,12 @@ def _with_field(schema: T.StructType, name: str) -> T.StructType:
 RAW_TABLE_SCHEMA = _with_field(RAW_SCHEMA, LOAD_BATCH)
 
 
-def read_parquet(spark: SparkSession, path: str,
-                 schema: T.StructType | None = None) -> DataFrame:
-    """A Parquet file or folder, with an explicit schema when given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType
                   ) -> DataFrame:
     """The table at ``path``, or an empty one if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -124,34 +113,44 @@ def staged(spark: SparkSession, df: DataFrame, label: str
         df.write.mode("errorifexists").parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(
-            folder, True)
+        delete_folder(spark, path)
+
 
+def highest_stored(spark: SparkSession, path: str, schema: T.StructType,
+                   columns: list[str]) -> list[int]:
+    """Highest values of whole-number columns of a Parquet table, 0 if empty.
 
-CONTROL_DIR = "_control"
+    They are taken from the statistics in the files' footers: Spark answers
+    such an aggregate without reading any rows when its newer Parquet source
+    is in use, which is switched on for this one query.
+    """
+    if not path_exists(spark, path):
+        return [0] * len(columns)
+    settings = {"spark.sql.sources.useV1SourceList": "",
+                "spark.sql.parquet.aggregatePushdown": "true"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        row = spark.read.schema(schema).parquet(path).agg(
+            *[F.max(c) for c in columns]).first()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return [int(value or 0) for value in row]
 
 
 def read_mark(spark: SparkSession, table_path: str, name: str) -> int | None:
     """A job's stored progress mark for the table, or None if never stored.
 
-    Marks live in ``<table>/_control/<name>`` (ignored by partition
-    discovery) and are written only after the job's data writes succeeded,
-    so a run that failed half-way leaves the previous mark in place.
+    Marks are written only after the job's data writes succeeded, so a run
+    that failed half-way leaves the previous mark in place.
     """
-    path = f"{table_path.rstrip('/')}/{CONTROL_DIR}/{name}"
-    try:
-        row = spark.read.schema("mark long").json(path).first()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    return None if row is None else row["mark"]
+    state = read_state(spark, table_path, name)
+    return None if state is None else state["mark"]
 
 
 def write_mark(spark: SparkSession, table_path: str, name: str, mark: int
                ) -> None:
     """Store a job's progress mark for the table (after its data writes)."""
-    path = f"{table_path.rstrip('/')}/{CONTROL_DIR}/{name}"
-    (spark.createDataFrame([(int(mark),)], "mark long").coalesce(1)
-     .write.mode("overwrite").json(path))
+    replace_state(spark, table_path, name, {"mark": int(mark)})
