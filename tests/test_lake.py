@@ -6,14 +6,16 @@ import datetime as dt
 
 import pytest
 
-
 from vacupan.operators.lake import (
     LakeInputError, check_date_columns, check_unique_names, data_fields,
     file_headers, lake_gold, landed_lines, silver_rows,
 )
 from vacupan.plans import lake as jobs
+from vacupan.plans.lake import curated_to_gold
+from vacupan.schemas import CURATED_SCHEMA
 from vacupan.session import scratch_path
 from vacupan.sources.lake_tables import read_day_mark, read_lake_gold, read_silver
+from vacupan.sources.tables import append_curated, read_curated
 
 HEADER = ("id;data;hora;turno;fluxo;cozedor;temperatura;pressao_vacuo;brix;"
           "nivel;vazao_vapor;vazao_alimentacao;estado_batelada;pureza;"
@@ -179,3 +181,25 @@ def test_repeated_listing_rows_can_be_dropped(spark):
     twice = rows.unionByName(rows.filter("line_no = 2"))
     assert landed_lines(twice).count() == 3
     assert landed_lines(twice, drop_copies=True).count() == 2
+
+
+def test_late_readings_redo_only_their_dates(spark, tmp_path):
+    def readings(ids, day, brix):
+        names = {"data": dt.date(2026, 6, day), "hora": "08:00:00", "turno": "A", "fluxo": 1, "brix": brix}
+        return [tuple((names | {"id": i, "id_raw": i, "cozedor": 1 + i % 2}).get(f.name)
+                      for f in CURATED_SCHEMA.fields) for i in ids]
+    table, lake = str(tmp_path / "curated"), str(tmp_path / "lake")
+
+    def load(rows):
+        append_curated(spark.createDataFrame(rows, CURATED_SCHEMA), table)
+        return curated_to_gold(spark, read_curated(spark, table), lake)
+
+    def pieces():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "lake").rglob("*2026-06-01*/**/*.parquet")}
+    assert load(readings([1, 2], 1, 80.0) + readings([3], 2, 81.0)) == ["2026-06-01", "2026-06-02"]
+    before = pieces()
+    assert before and load(readings([4], 2, 83.0) + readings([5], 3, 84.0)) == ["2026-06-02", "2026-06-03"]
+    assert pieces() == before
+    assert sorted((r.dia, r.cozedor, r.brix_media_cozedor) for r in read_lake_gold(spark, f"{lake}/gold").collect()
+                  ) == [(1, 1, 80.0), (1, 2, 80.0), (2, 1, 83.0), (2, 2, 81.0), (3, 2, 84.0)]
+    assert curated_to_gold(spark, read_curated(spark, table), lake) == []
