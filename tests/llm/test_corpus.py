@@ -93,6 +93,7 @@ def test_quality_statistics_match_a_plain_version(docs, texts):
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         assert (got[i].n_words, got[i].word_chars, got[i].n_dup_lines, got[i].n_repeat_words) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert got[i].n_symbols == sum(c in "#*$%&|<>" for c in text or "")
         assert got[i].base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
@@ -119,6 +120,30 @@ def test_different_documents_of_equal_length_count_each(spark):
     assert all(got[1000 + i].removed_lines == [] and got[1000 + i].kept for i in range(300))
 
 
+def test_pages_that_share_several_long_lines_lose_them(spark):
+    def prose(name, count):
+        return " ".join(f"{name}x{k}" for k in range(count))
+    shared = [prose(name, 50) for name in ("menu", "terms", "cookies")]
+    rows = [(i, "\n".join([*shared, prose(f"page{i}", 60)]), "one") for i in range(1000)]
+    # Near copies of one page, each with other words changed in other lines.
+    page = [[f"l{k}w{j}" for j in range(12)] for k in range(20)]
+    rng = random.Random(6)
+    for i in range(300):
+        copy = [list(line) for line in page]
+        for edit in range(3):
+            copy[rng.randrange(20)][rng.randrange(12)] = f"new{i}e{edit}"
+        rows.append((2000 + i, "\n".join(map(" ".join, copy)), "two"))
+    got = _by_id(quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(got[i].removed_lines == [0, 1, 2] for i in range(1000))
+    assert all(got[2000 + i].removed_lines == [] and got[2000 + i].kept for i in range(300))
+
+
+def test_repeated_words_of_a_very_long_text(spark):
+    text = " ".join([*map(str, range(400_000)), "17", "18", "19"])
+    row = quality.quality_report(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).first()
+    assert (row.n_words, row.n_repeat_words) == (400_003, 6)
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     got = _by_id(sharding.size_shards(docs, 3))
     for i, text in texts.items():

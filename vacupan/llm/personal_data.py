@@ -6,8 +6,9 @@ so often that reading the word nearly tells the entity: the pointwise mutual
 information of both, as a share of the entity's own information content.
 Words above the threshold are removed or generalised as well.
 
-Evidence is taken from the words around each entity.  Equal surroundings
-count once, and so do equal texts, so copies neither prove nor hide anything.
+Evidence is taken from the whole texts that name an entity.  Of texts in which
+it has the same surroundings one counts, and equal texts count once, so copies
+and near copies neither prove nor hide anything.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacupan.llm.text import cut_lineage, filled
@@ -26,7 +27,9 @@ from vacupan.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
+# An entity with the same text this close to it stands in a copied passage.
 AROUND = 80
+# Least number of passages an entity must stand in to be disclosed by words.
 MIN_PASSAGES = 3
 # Share of an entity's information that a word may carry.
 REMOVE_FROM, GENERALISE_FROM = 0.95, 0.8
@@ -76,43 +79,60 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def disclosing_terms(texts: DataFrame) -> DataFrame:
-    """Words that disclose an entity: ``id``, ``term`` and ``share`` for every
-    text in which such a word occurs, whether or not the entity does."""
+def _passages(texts: DataFrame) -> DataFrame:
+    """``entity``, ``passage`` (hash of its surroundings) and ``content``."""
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column("text").to_pylist():
-                spans = entities(text)
-                for start, end, kind in spans:
+            for text, content in zip(batch.column("text").to_pylist(), batch.column("content").to_pylist()):
+                for start, end, kind in entities(text):
                     near = text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]
                     passage = hashlib.blake2b(near.encode("utf-8", "replace"), digest_size=8).hexdigest()
-                    taken = {w.lower() for w in _NAME.findall(near) if not _DIGIT.search(w)}
-                    rows += [(f"{kind}:{text[start:end]}", passage, term) for term in ("", *taken)]
-            yield pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], pa.string())
-                                              for i, name in enumerate(("entity", "passage", "term"))})
-
-    seen = texts.select("text").mapInArrow(
-        surroundings, "entity string, passage string, term string").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("together")).filter(
-        F.col("together") >= MIN_PASSAGES)
-    pairs = cut_lineage(pairs)
-    alone = pairs.filter("term = ''").select("entity", F.col("together").alias("passages"))
-    pairs = pairs.filter("term <> ''").join(alone, "entity")
-    terms = cut_lineage(pairs.select("term").distinct())
-    word = F.explode(F.array_distinct(F.transform(F.split("text", _BETWEEN), F.lower)))
-    if terms.isEmpty():
-        return texts.sparkSession.createDataFrame([], f"id {texts.schema['id'].dataType.simpleString()}, term string, share double")
-    content = F.xxhash64("text").alias("content")
-    uses = cut_lineage(texts.select("id", content, word.alias("term")).join(checked_broadcast(terms), "term"))
-    total = float(texts.select(content).distinct().count())
-    counts = uses.select("term", "content").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+                    rows.append((f"{kind}:{text[start:end]}", passage, content))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))],
+                ["entity", "passage", "content"])
+    return texts.select("text", "content").mapInArrow(surroundings, "entity string, passage string, content long")
+
+
+def _words(text: str) -> Column:
+    return F.explode(F.array_distinct(F.split(F.lower(text), _BETWEEN))).alias("term")
+
+
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Words that disclose an entity: ``content``, ``term`` and ``share`` for
+    every text in which such a word occurs, whether or not the entity does.
+
+    ``texts`` has ``text`` and ``content``, a hash of it.
+    """
+    spark = texts.sparkSession
+    none = spark.createDataFrame([], "content long, term string, share double")
+    found = cut_lineage(_passages(texts).groupBy("entity", "passage").agg(F.min("content").alias("content")))
+    often = found.groupBy("entity").agg(F.count("*").alias("passages")).filter(F.col("passages") >= MIN_PASSAGES)
+    named = cut_lineage(found.join(checked_broadcast(often), "entity").select(
+        "entity", "content", "passages").distinct())
+    if named.isEmpty():
+        return none
+    # Equal texts share one vote for each of their words.
+    copies = cut_lineage(texts.groupBy("content").agg(F.count("*").alias("copies")))
+    total = float(copies.count())
+    shared = checked_broadcast(copies.filter("copies > 1"))
+    witnesses = texts.join(checked_broadcast(named.select("content").distinct()), "content", "left_semi")
+    told = witnesses.select("content", _words("text")).distinct()
+    pairs = cut_lineage(told.join(checked_broadcast(named), "content").groupBy("entity", "term", "passages").agg(
+        F.count("*").alias("together")).filter(
+        (F.col("together") >= MIN_PASSAGES) & ~F.col("term").rlike("^$|[0-9]")))
+    vote = 1 / F.coalesce("copies", F.lit(1))
+    counts = texts.join(shared, "content", "left").select(vote.alias("vote"), _words("text")).groupBy(
+        "term").agg(F.round(F.sum("vote")).alias("texts"))
     informs = F.log(F.col("together") * total / F.col("passages") / F.greatest("texts", "together"))
-    shares = pairs.join(counts, "term").withColumn(
+    shares = counts.join(checked_broadcast(pairs), "term").withColumn(
         "share", informs / F.log(F.lit(total + 1) / F.col("passages")))
-    shares = shares.groupBy("term").agg(F.max("share").alias("share")).filter(
-        F.col("share") >= GENERALISE_FROM)
-    return uses.join(checked_broadcast(cut_lineage(shares)), "term").select("id", "term", "share")
+    shares = cut_lineage(shares.groupBy("term").agg(F.max("share").alias("share")).filter(
+        F.col("share") >= GENERALISE_FROM))
+    if shares.isEmpty():
+        return none
+    return texts.select("content", _words("text")).join(checked_broadcast(shares), "term").distinct()
 
 
 def sanitise(text: str, spans: list[tuple[int, int, str]], removed: set[str]) -> str:
@@ -134,14 +154,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns one row per input row: ``id_col``, ``n_email``, ``n_ip``,
     ``n_card``, ``n_phone``, ``base_sha256`` (of the entities' spans),
     ``spans`` (kind:start:end of all, in code points, comma-joined) and, if
-    asked for, ``clean_text``.  NULL text counts as empty.  Rows that share
-    an id are searched for the disclosing words of either.
+    asked for, ``clean_text``.  NULL text counts as empty; repeated rows and
+    rows with a NULL id are searched each; an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
-    terms = disclosing_terms(texts).groupBy("id").agg(
+    text = filled(F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("content"))
+    terms = disclosing_terms(texts).groupBy("content").agg(
         F.collect_set("term").alias("terms"),
         F.collect_set(F.when(F.col("share") >= REMOVE_FROM, F.col("term"))).alias("removed"))
-    rows = texts.join(checked_broadcast(cut_lineage(terms)), "id", "left").select(
+    rows = texts.join(checked_broadcast(cut_lineage(terms)), "content", "left").select(
         "id", "text", "terms", "removed")
     id_type = rows.schema["id"].dataType.simpleString()
 
