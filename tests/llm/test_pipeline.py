@@ -69,3 +69,16 @@ def test_encoding_keeps_every_row(spark):
     docs = spark.createDataFrame([(1, "a", "h", 1), (1, "a", "h", 1), (None, "b", "h", 1)], SCHEMA)
     got = Counter(r.doc_id for r in corpus_pipeline.encode(spark, docs, "").collect())
     assert got == {1: 2, None: 1}
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_any_other_column_and_no_rows(spark, stage):
+    names = ["kept", "removed_lines", "__row", "row", "copies", "doc", "at", "file", "place", "time",
+             "component_id", "number", "key", "size", "_metadata", "a.b"]
+    rows = [(i, _prose(f"x{i}"), "h", *range(len(names))) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    kept = {tuple(row) for row in found.collect()}
+    assert kept and kept <= set(rows)
+    assert stage(spark, docs.limit(0), "").count() == 0
