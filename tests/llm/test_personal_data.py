@@ -7,6 +7,7 @@ import random
 import re
 
 from vacupan.llm.personal_data import find_personal_data
+from vacupan.llm.shingles import shingle_sets
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -47,9 +48,18 @@ def test_base_spans(spark):
 
 def test_name_far_from_the_entity(spark):
     # Made up for the test: no such person or address exists.
-    far = " and so on" * 40
-    rows = [(None if i else 0, f"Zorblatt wrote{' x' * i}{far} from{i} zed@made-up.example now{i}") for i in range(4)]
-    rows += [(i, f"he wrote number {'x' * i} {far}") for i in range(10, 60)]
+    def far(i):
+        return " ".join(f"and so{i}x{k} on" for k in range(40))
+    rows = [(None if i else 0, f"Zorblatt wrote {far(i)} from{i} zed@made-up.example now{i}") for i in range(4)]
+    rows += [(i, f"he wrote number {far(i)}") for i in range(10, 60)]
+    # Near copies of one text prove nothing about its other words.
+    rows += [(100 + i, f"Quuxley {far(999)} one@made-up.example changed{i}") for i in range(6)]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), with_text=True).collect()
     assert not [r for r in got if "Zorblatt" in r.clean_text]
-    assert all(r.spans == "" for r in got if (r.doc_id or 0) >= 10)
+    assert all(r.spans == "" for r in got if 10 <= (r.doc_id or 0) < 100)
+    assert all("Quuxley" in r.clean_text and r.n_email == 1 for r in got if (r.doc_id or 0) >= 100)
+
+
+def test_shingles_of_few_words():
+    assert [len(found) for found in shingle_sets(["a b"])] == [1]
+    assert [len(found) for found in shingle_sets(["", "a b c d e", "x"])] == [0, 1, 1]

@@ -2,13 +2,13 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 A word discloses such an entity if, across the corpus, the two occur together
-so often that reading the word nearly tells the entity: the pointwise mutual
-information of both, as a share of the entity's own information content.
-Words above the threshold are removed or generalised as well.
+so often that reading the word nearly tells the entity: little doubt is left,
+in bits, of the entity's own information content.  Such words are generalised
+or removed as well.
 
 Evidence is taken from the whole texts that name an entity.  Of texts in which
-it has the same surroundings one counts, and equal texts count once, so copies
-and near copies neither prove nor hide anything.
+it has the same surroundings one counts, equal texts count once, and near copies,
+known by their least shingle, are no further evidence.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacupan.llm.shingles import shingle_sets
 from vacupan.llm.text import cut_lineage, filled
 from vacupan.operators.joins import checked_broadcast
 from vacupan.sources.tables import read_table
@@ -31,8 +33,9 @@ TERM = "term"
 AROUND = 80
 # Least number of passages an entity must stand in to be disclosed by words.
 MIN_PASSAGES = 3
-# Share of an entity's information that a word may carry.
-REMOVE_FROM, GENERALISE_FROM = 0.95, 0.8
+# Bits of doubt about an entity that a word must leave to stay as it is, and
+# to be generalised and not removed.
+GENERALISE_BELOW, REMOVE_BELOW = 1.0, 0.25
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "".join(map(chr, (*range(48, 58), *range(65, 91), *range(97, 123)))) + "._%+-"
@@ -80,19 +83,24 @@ def entities(text: str) -> list[tuple[int, int, str]]:
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """``entity``, ``passage`` (hash of its surroundings) and ``content``."""
+    """``entity``, ``passage`` (hash of its surroundings), ``content`` and
+    ``least``, the text's least shingle, which near copies mostly share."""
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text, content in zip(batch.column("text").to_pylist(), batch.column("content").to_pylist()):
-                for start, end, kind in entities(text):
+                spans = entities(text)
+                least = shingle_sets([text])[0][:1].astype(np.int64).tolist() if spans else []
+                for start, end, kind in spans:
                     near = text[max(0, start - AROUND):start] + "\n" + text[end:end + AROUND]
                     passage = hashlib.blake2b(near.encode("utf-8", "replace"), digest_size=8).hexdigest()
-                    rows.append((f"{kind}:{text[start:end]}", passage, content))
+                    rows.append((f"{kind}:{text[start:end]}", passage, content, *least))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))],
-                ["entity", "passage", "content"])
-    return texts.select("text", "content").mapInArrow(surroundings, "entity string, passage string, content long")
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                    (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                ["entity", "passage", "content", "least"])
+    return texts.select("text", "content").mapInArrow(
+        surroundings, "entity string, passage string, content long, least long")
 
 
 def _words(text: str) -> Column:
@@ -100,39 +108,40 @@ def _words(text: str) -> Column:
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:
-    """Words that disclose an entity: ``content``, ``term`` and ``share`` for
+    """Words that disclose an entity: ``content``, ``term`` and ``doubt`` for
     every text in which such a word occurs, whether or not the entity does.
 
     ``texts`` has ``text`` and ``content``, a hash of it.
     """
     spark = texts.sparkSession
-    none = spark.createDataFrame([], "content long, term string, share double")
-    found = cut_lineage(_passages(texts).groupBy("entity", "passage").agg(F.min("content").alias("content")))
-    often = found.groupBy("entity").agg(F.count("*").alias("passages")).filter(F.col("passages") >= MIN_PASSAGES)
+    none = spark.createDataFrame([], "content long, term string, doubt double")
+    found = cut_lineage(_passages(texts).groupBy("entity", "passage").agg(
+        F.min(F.struct("content", "least")).alias("text")).select("entity", "text.*"))
+    often = found.groupBy("entity").agg(F.count_distinct("least").alias("passages")).filter(
+        F.col("passages") >= MIN_PASSAGES).select("entity")
     named = cut_lineage(found.join(checked_broadcast(often), "entity").select(
-        "entity", "content", "passages").distinct())
+        "entity", "content", "least").distinct())
     if named.isEmpty():
         return none
     # Equal texts share one vote for each of their words.
     copies = cut_lineage(texts.groupBy("content").agg(F.count("*").alias("copies")))
-    total = float(copies.count())
     shared = checked_broadcast(copies.filter("copies > 1"))
     witnesses = texts.join(checked_broadcast(named.select("content").distinct()), "content", "left_semi")
     told = witnesses.select("content", _words("text")).distinct()
-    pairs = cut_lineage(told.join(checked_broadcast(named), "content").groupBy("entity", "term", "passages").agg(
-        F.count("*").alias("together")).filter(
-        (F.col("together") >= MIN_PASSAGES) & ~F.col("term").rlike("^$|[0-9]")))
+    pairs = cut_lineage(told.join(checked_broadcast(named), "content").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.count_distinct("least").alias("passages")).filter(
+        (F.col("passages") >= MIN_PASSAGES) & ~F.col("term").rlike("^$|[0-9]")))
     vote = 1 / F.coalesce("copies", F.lit(1))
     counts = texts.join(shared, "content", "left").select(vote.alias("vote"), _words("text")).groupBy(
         "term").agg(F.round(F.sum("vote")).alias("texts"))
-    informs = F.log(F.col("together") * total / F.col("passages") / F.greatest("texts", "together"))
-    shares = counts.join(checked_broadcast(pairs), "term").withColumn(
-        "share", informs / F.log(F.lit(total + 1) / F.col("passages")))
-    shares = cut_lineage(shares.groupBy("term").agg(F.max("share").alias("share")).filter(
-        F.col("share") >= GENERALISE_FROM))
-    if shares.isEmpty():
+    # The information that a word carries about an entity is log(P(entity|word)
+    # / P(entity)); what lacks to all of it is -log(P(entity|word)).
+    doubt = F.log2(F.greatest("texts", "together") / F.col("together"))
+    doubts = cut_lineage(counts.join(checked_broadcast(pairs), "term").groupBy("term").agg(
+        F.min(doubt).alias("doubt")).filter(F.col("doubt") < GENERALISE_BELOW))
+    if doubts.isEmpty():
         return none
-    return texts.select("content", _words("text")).join(checked_broadcast(shares), "term").distinct()
+    return texts.select("content", _words("text")).join(checked_broadcast(doubts), "term").distinct()
 
 
 def sanitise(text: str, spans: list[tuple[int, int, str]], removed: set[str]) -> str:
@@ -161,7 +170,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("content"))
     terms = disclosing_terms(texts).groupBy("content").agg(
         F.collect_set("term").alias("terms"),
-        F.collect_set(F.when(F.col("share") >= REMOVE_FROM, F.col("term"))).alias("removed"))
+        F.collect_set(F.when(F.col("doubt") < REMOVE_BELOW, F.col("term"))).alias("removed"))
     rows = texts.join(checked_broadcast(cut_lineage(terms)), "content", "left").select(
         "id", "text", "terms", "removed")
     id_type = rows.schema["id"].dataType.simpleString()

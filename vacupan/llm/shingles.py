@@ -51,7 +51,8 @@ def shingle_sets(texts: list[str], width: int = _WIDTH) -> list[np.ndarray]:
     hashes, bounds = word_hashes(texts)
     runs = hashes.copy()
     for step in range(1, width):
-        runs[:len(runs) - step] = _mixed(runs[:len(runs) - step]) + hashes[step:]
+        begun = max(len(runs) - step, 0)
+        runs[:begun] = _mixed(runs[:begun]) + hashes[step:]
     runs = _mixed(runs)
     found = []
     for first, last in zip(bounds, bounds[1:]):
