@@ -62,6 +62,26 @@ def micros_between(earlier: Column, later: Column) -> Column:
             - micros_of_day(earlier))
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def to_micros(ts: Column) -> Column:
+    """Microseconds from the start of 1970 to a TIMESTAMP_NTZ value."""
+    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
+def from_micros(us: Column) -> Column:
+    """The TIMESTAMP_NTZ value that :func:`to_micros` gives ``us`` for."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + us * F.expr(
+        "INTERVAL '0.000001' SECOND")
+
+
+def reading_time(date: Column | str, hora: Column | str) -> Column:
+    """Date and time-of-day text as one stamp; NULL if either is missing."""
+    return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), hora).try_cast(
+        "timestamp_ntz")
+
+
 def reading_date(ts: Column | str) -> Column:
     """Calendar date of a naive UTC stamp."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -7,6 +7,8 @@ bounded by the sampling rate, never by the length of the history: windows
 run inside each cooker-day, and the hand-over between days goes through a
 small table of each cooker-day's last reading.  Repeated copies of one
 reading (same cooker and stamp) count once: the copy with the lowest id.
+A batch is known by the id of its first reading.  Negative state codes are
+unknown, like NULL.
 
 Fault sentinels and NaN are not process values: a measure is used only when
 it is finite, not NaN and not one of the controller's fault codes.
@@ -27,6 +29,15 @@ FAULT_SENTINELS = [-999.0, 3.0e38]
 DEFAULT_MAX_GAP_MINUTES = 30
 
 
+# A batch that reached this state code went through all of its phases.
+COMPLETE_STATE = 5
+
+
+def by_line_and_cooker(readings: DataFrame) -> DataFrame:
+    """``readings`` with line and cooker together as the cooker's name."""
+    return readings.withColumn("cozedor", F.struct("fluxo", "cozedor"))
+
+
 def valid_measure(col: str) -> Column:
     """The measure, or NULL when it is NaN, infinite or a fault code."""
     c = F.col(col)
@@ -50,13 +61,16 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
     """
     values = ["estado_batelada", "steam", "brix", "pureza", "nivel"]
     picked = F.min_by(F.struct(*values), "id")
-    r = (raw.select("id", "cozedor", "timestamp_utc", "estado_batelada",
+    code = F.col("estado_batelada")
+    r = (raw.select("id", "cozedor", "timestamp_utc",
+                    F.when(code >= 0, code).alias("estado_batelada"),
                     valid_measure("vazao_vapor").alias("steam"),
                     valid_measure("brix").alias("brix"),
                     valid_measure("pureza").alias("pureza"),
                     valid_measure("nivel").alias("nivel"))
-         .groupBy("cozedor", "timestamp_utc").agg(picked.alias("v"))
-         .select("cozedor", "timestamp_utc",
+         .groupBy("cozedor", "timestamp_utc").agg(
+             picked.alias("v"), F.min("id").alias("id"))
+         .select("id", "cozedor", "timestamp_utc",
                  *[F.col(f"v.{c}").alias(c) for c in values])
          .withColumn("day", F.to_date("timestamp_utc")))
     in_day = Window.partitionBy("cozedor", "day").orderBy("timestamp_utc")
@@ -101,7 +115,7 @@ def batch_readings(raw: DataFrame, max_gap_minutes: int = DEFAULT_MAX_GAP_MINUTE
     gap_ok = _hours(F.col("timestamp_utc"), prev_ts) <= max_gap_minutes / 60
     dt_h = F.when(~starts & gap_ok, _hours(F.col("timestamp_utc"), prev_ts)
                   ).otherwise(F.lit(0.0))
-    r = r.select("cozedor", "day", "day_no", "timestamp_utc",
+    r = r.select("id", "cozedor", "day", "day_no", "timestamp_utc",
                  state.alias("state"), "steam", "brix", "pureza", "nivel",
                  starts.cast("int").alias("starts"), dt_h.alias("dt_h"),
                  F.when(~starts & gap_ok, (F.col("steam") + prev_steam) / 2
@@ -128,6 +142,7 @@ def batch_summary(readings: DataFrame) -> DataFrame:
     """
     following = Window.partitionBy("cozedor").orderBy("batch_no")
     return readings.groupBy("cozedor", "batch_no").agg(
+        F.min_by("id", "timestamp_utc").alias("batch_id"),
         F.min("timestamp_utc").alias("batch_start"),
         F.max("timestamp_utc").alias("batch_end"),
         F.count(F.lit(1)).alias("readings"),
@@ -140,3 +155,34 @@ def batch_summary(readings: DataFrame) -> DataFrame:
         F.avg("pureza").alias("pureza_media"),
         F.max("state").alias("last_state")).withColumn(
         "ended_at", F.lead("batch_start").over(following))
+
+
+def state_hours(readings: DataFrame) -> DataFrame:
+    """Hours that each complete batch spent in each of its states.
+
+    Codes only rise within a batch, so a state lasts from its first reading
+    to that of the next state or batch, and only those first readings are
+    compared.  Time before a batch's first known code counts for that code.
+    ``typical_hours`` is the exact median over the cooker's complete batches.
+    """
+    firsts = readings.groupBy("cozedor", "batch_no", "state").agg(
+        F.min("timestamp_utc").alias("since"),
+        F.min_by("id", "timestamp_utc").alias("id"))
+    batch = Window.partitionBy("cozedor", "batch_no")
+    cooker = Window.partitionBy("cozedor")
+    in_order = cooker.orderBy("batch_no", "state")
+    complete = (F.col("last_state") >= COMPLETE_STATE) & (
+        F.col("batch_no") < F.col("last_batch"))
+    begun = F.when(F.col("state") == F.col("first_state"), F.col("batch_start")
+                   ).otherwise(F.col("since"))
+    spans = firsts.select(
+        "*", F.min("since").over(batch).alias("batch_start"),
+        F.min_by("id", "since").over(batch).alias("batch_id"),
+        F.min("state").over(batch).alias("first_state"),
+        F.max("state").over(batch).alias("last_state"),
+        F.max("batch_no").over(cooker).alias("last_batch"),
+        F.lead("since").over(in_order).alias("until"))
+    hours = spans.filter(complete & F.col("state").isNotNull()).select(
+        "batch_id", "cozedor", "state", _hours(F.col("until"), begun).alias("hours"))
+    return hours.withColumn("typical_hours", F.median("hours").over(
+        Window.partitionBy("cozedor", "state")))

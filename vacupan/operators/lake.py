@@ -76,21 +76,26 @@ def _position(name: str) -> str:
     return f"__at_{name}"
 
 
-def file_headers(landed: DataFrame) -> DataFrame:
+def _line_fields(landed: DataFrame) -> Column:
+    """Fields of a landed line, or those its reader already found in it."""
+    return F.col("values") if "values" in landed.columns else F.split("line", SEP, -1)
+
+
+def file_headers(landed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per landed file: raw header names and normalised ``columns``.
 
     ``date_column`` is ``data_ref`` when the file has it, else ``data``,
     else NULL; ``has_turno`` tells whether shift is among the columns.
     ``__at_<name>`` holds the 1-based position of each wanted column in
-    the file's header, 0 when the file lacks it.
+    the file's header, 0 when the file lacks it; ``extra`` names more of them.
     """
     header = landed.filter(F.col("line_no") == 1)
-    raw = F.split(F.col("line"), SEP, -1)
+    raw = _line_fields(landed)
     cols = F.transform(raw, normalize_name)
     out = header.select("path", "source_file", raw.alias("raw_names"),
                         cols.alias("columns"))
     out = out.select("*", *[F.array_position("columns", n).cast("int").alias(
-        _position(n)) for n in FIELD_NAMES])
+        _position(n)) for n in [*FIELD_NAMES, *(extra or [])]])
     return out.withColumn(
         "date_column",
         F.when(F.array_contains("columns", "data_ref"), F.lit("data_ref"))
@@ -113,7 +118,8 @@ def check_unique_names(landed_headers: DataFrame) -> None:
 def check_date_columns(headers: DataFrame) -> None:
     """Fail naming the columns found when a file has no date column."""
     bad = (headers.filter(F.col("date_column").isNull())
-           .select("source_file", "columns").limit(20).collect())
+           .select("source_file", F.array_compact("columns").alias("columns"))
+           .limit(20).collect())
     if bad:
         detail = "; ".join(f"{r['source_file']} has {list(r['columns'])}"
                            for r in bad)
@@ -128,14 +134,15 @@ def _zip_map(names: Column, values: Column) -> Column:
                                      F.get(values, i).alias("value"))))
 
 
-def data_fields(landed: DataFrame, headers: DataFrame, normalized: bool
-                ) -> DataFrame:
+def data_fields(landed: DataFrame, headers: DataFrame, normalized: bool,
+                extra: list[str] | None = None) -> DataFrame:
     """Data lines (after the header) with their fields matched to names.
 
     With ``normalized`` each line is split once into ``values`` and comes
     with the positions of the wanted columns in its file (read them with
     :func:`field`).  Otherwise ``fields`` maps the header names exactly as
-    written to the line's values.  Values are never trimmed.
+    written to the line's values.  Values are never trimmed.  The text of
+    each ``extra`` column comes along under its name, exactly as it is.
     """
     data = landed.filter(F.col("line_no") > 1)
     if not normalized:
@@ -144,18 +151,24 @@ def data_fields(landed: DataFrame, headers: DataFrame, normalized: bool
         values = F.split(F.col("line"), SEP, -1)
         return joined.select("source_file", "line_no", _zip_map(
             F.col("raw_names"), values).alias("fields"))
-    positions = [_position(n) for n in FIELD_NAMES]
+    extra = extra or []
+    positions = [_position(n) for n in [*FIELD_NAMES, *extra]]
     joined = join_on_keys(
         data, headers.select("source_file", "date_column", *positions),
         ["source_file"])
     return joined.select("source_file", "line_no", "date_column", *positions,
-                         F.split(F.col("line"), SEP, -1).alias("values"))
+                         _line_fields(landed).alias("values")).select(
+        "*", *[_text(n).alias(n) for n in extra])
+
+
+def _text(name: str) -> Column:
+    at = F.col(_position(name))
+    return F.when(at > 0, F.get(F.col("values"), at - 1))
 
 
 def field(name: str) -> Column:
     """Text of column ``name`` in a line from :func:`data_fields`; '' is NULL."""
-    at = F.col(_position(name))
-    text = F.when(at > 0, F.get(F.col("values"), at - 1))
+    text = _text(name)
     return F.when(text != "", text)
 
 
