@@ -229,6 +229,23 @@ def test_token_counts_equal_the_library(docs, texts, tokenizer_dir):
         assert count > 100 or fits == (text or "")
 
 
+@pytest.mark.parametrize("limit", [0, 1, 7, 40])
+def test_longest_fitting_prefix_equals_a_search_of_all(spark, tokenizer_dir, limit):
+    from tokenizers import Tokenizer
+    definition = _definition(tokenizer_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_str(definition)
+    rng = random.Random(limit)
+    texts = ["", " ", "東京都の天気は晴れです。" * 9, "one\ntwo\tthree\n\n" * 12, "unbelievably" * 20,
+             "a  b   " * 30, "x<|endoftext|>y" * 9, "Ünïcödé\u0301 ÅNGSTRÖM 👩‍👩‍👧" * 5,
+             *["".join(rng.choices("abcdeinst .,'1é東", k=150)) for _ in range(12)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _by_id(token_counts.count_tokens(docs, definition, limit))
+    for i, text in enumerate(texts):
+        want = max(end for end in range(len(text) + 1) if len(
+            library.encode(text[:end], add_special_tokens=False).ids) <= limit)
+        assert got[i].fitting_chars == want, (i, text)
+
+
 def test_token_files_round_trip(docs, texts, tokenizer_dir, tmp_path):
     from tokenizers import Tokenizer
     definition = _definition(tokenizer_dir, "byte_bpe_50k.json")
