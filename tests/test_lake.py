@@ -16,6 +16,7 @@ from vacupan.schemas import CURATED_SCHEMA
 from vacupan.session import scratch_path
 from vacupan.sources.lake_tables import read_day_mark, read_lake_gold, read_silver
 from vacupan.sources.tables import append_curated, read_curated
+from vacupan.sources.text_files import read_text_lines
 
 HEADER = ("id;data;hora;turno;fluxo;cozedor;temperatura;pressao_vacuo;brix;"
           "nivel;vazao_vapor;vazao_alimentacao;estado_batelada;pureza;"
@@ -203,3 +204,23 @@ def test_late_readings_redo_only_their_dates(spark, tmp_path):
     assert sorted((r.dia, r.cozedor, r.brix_media_cozedor) for r in read_lake_gold(spark, f"{lake}/gold").collect()
                   ) == [(1, 1, 80.0), (1, 2, 80.0), (2, 1, 83.0), (2, 2, 81.0), (3, 2, 84.0)]
     assert curated_to_gold(spark, read_curated(spark, table), lake) == []
+
+
+def test_each_line_is_split_once(spark):
+    landed = landed_lines(lines_df(spark, FILES))
+    rows = silver_rows(data_fields(landed, file_headers(landed), normalized=True))
+    # Once for the data lines and once for the headers.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    for name, count in (("a b", 500), ("c", 3)):
+        (tmp_path / f"{name}.csv").write_text("".join(f"{i}\n" for i in range(1, count + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        rows = read_text_lines(spark, str(tmp_path), "*.csv").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 503 and all(r.line == str(r.line_no) for r in rows)
+    assert {r.path.rsplit("/", 1)[1] for r in rows} == {"a b.csv", "c.csv"}
