@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from vacupan.operators.lake import (
     LakeInputError, check_date_columns, check_unique_names, data_fields,
@@ -224,3 +225,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 503 and all(r.line == str(r.line_no) for r in rows)
     assert {r.path.rsplit("/", 1)[1] for r in rows} == {"a b.csv", "c.csv"}
+
+
+def test_fields_found_by_the_reader_are_made_once(spark):
+    landed = landed_lines(lines_df(spark, FILES)).select(
+        "path", "source_file", "line_no", F.split("line", ";", -1).alias("values"))
+    rows = silver_rows(data_fields(landed, file_headers(landed), normalized=True))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
